@@ -102,20 +102,26 @@ def _header_has(name: str):
     return F.coalesce(F.array_contains("header", name), F.lit(False))
 
 
-def incomplete_exports(exports: DataFrame, regional: DataFrame) -> DataFrame:
-    """Kept lease exports whose header lacks a column that counting needs.
+def reject_reason(kept: DataFrame, regional: DataFrame) -> DataFrame:
+    """Adds ``reject_reason`` to kept exports: why a lease export cannot be counted.
 
     ``Lease Status`` is always needed and ``Region`` for regional clients. A null header
-    lacks every column. Rows of these exports are counted nowhere.
+    lacks every column. Equipment exports are never counted, so they get no reason.
     """
-    kept = kept_exports(exports).where(F.col("kind") == "lease")
     regional_keys = regional.select("client_key", F.lit(True).alias("is_regional"))
-    reason = (
-        F.when(~_header_has(LEASE_STATUS_COLUMN), F.lit("missing Lease Status"))
-        .when(F.col("is_regional") & ~_header_has(REGION_COLUMN), F.lit("missing Region"))
-    )
+    reason = F.when(F.col("kind") != F.lit("lease"), F.lit(None).cast("string")).when(
+        ~_header_has(LEASE_STATUS_COLUMN), F.lit("missing Lease Status")
+    ).when(F.col("is_regional") & ~_header_has(REGION_COLUMN), F.lit("missing Region"))
+    return kept.join(regional_keys, "client_key", "left").withColumn("reject_reason", reason)
+
+
+def incomplete_exports(exports: DataFrame, regional: DataFrame) -> DataFrame:
+    """Kept lease exports whose header lacks a column that counting needs.
+
+    Rows of these exports are counted nowhere.
+    """
     return (
-        kept.join(regional_keys, "client_key", "left")
-        .select("export_id", "client_key", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        reject_reason(kept_exports(exports), regional)
+        .where(F.col("reject_reason").isNotNull())
+        .select("export_id", "client_key", F.col("reject_reason").alias("reason"))
     )

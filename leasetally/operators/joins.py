@@ -1,10 +1,12 @@
-"""Join helpers for dimension tables.
+"""Broadcasting a dimension only after its size is checked.
 
-The large side of every join here is the sheet-row table. Its small sides (the manifest,
-routing rules, regional clients, the name lookup) grow with the number of clients and files,
-not with rows, but nothing bounds them by construction. ``bounded_broadcast`` checks the row
-count before hinting a broadcast; above the bound the join is left to the planner, which
-picks a shuffle join, and adaptive execution handles skewed keys.
+Three dimensions meet every sheet row: the kept exports (one row per client and kind), the
+routing rules of shared feeds and the regional clients. If any of them were joined by a
+shuffle on ``client_key``, all rows of one large client would meet in one task, and the
+counts after it would inherit that partitioning. They grow with the number of files and
+clients, never with rows, so they are broadcast; but nothing bounds them by construction,
+so the row count is checked first. Above the bound the join is left to the planner (a
+shuffle join, with adaptive skew splitting).
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension rows that are safe to ship to every executor (a few MB at most).
-DEFAULT_BROADCAST_ROWS = 200_000
+# Dimension rows that are safe to ship to every executor (a few tens of MB at most).
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -3,13 +3,19 @@
 Plan shape, for a sheet-row table of any size:
 
 1. The kept-export dimension (one row per client and kind, with its reject reason) is
-   joined to the rows; it is broadcast when its size is checked to be small.
-2. Exact repeats (same export and row number) are dropped with a hash aggregate on
-   ``(export_id, row_no)``; its partial aggregate runs map-side, and the key is fine-grained,
-   so one client holding a third of all rows still spreads evenly.
-3. Routing evaluates each feed's rules per row and ``explode`` emits one row per target.
-
-Only step 2 shuffles.
+   joined to the rows. It grows with the number of files, not rows, and is broadcast after
+   a size check (:func:`leasetally.operators.joins.bounded_broadcast`).
+2. Exact repeats are dropped with a hash aggregate keyed on the row's values. Copies share
+   ``(export_id, row_no)`` and every value, and the export's key, kind and reject reason
+   depend on ``export_id`` alone, so this equals de-duplication on ``(export_id, row_no)``.
+   The rows are clustered on ``(export_id, row_no)`` first. Without that, a shuffle join on
+   ``export_id`` would already satisfy the aggregate's clustering, and one export holding a
+   third of all rows would be de-duplicated by one task; with it, the key is fine-grained
+   and the work spreads evenly whichever join Spark picks.
+3. Routing evaluates each feed's rules per row (the rules are broadcast the same way) and
+   ``explode`` emits one row per target.
+
+Only step 2 shuffles rows.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions import na_to_null
-from leasetally.operators.exports import incomplete_exports, kept_exports
+from leasetally.operators.exports import kept_exports, reject_reason
 from leasetally.operators.joins import bounded_broadcast
 from leasetally.operators.routing import feed_rule_sets, with_targets
 from leasetally.sources.tables import BillingInputs
@@ -40,13 +46,8 @@ STAGED_COLUMNS = (
 
 def export_dimension(inputs: BillingInputs) -> DataFrame:
     """Kept exports with ``export_id, client_key, kind, reject_reason``."""
-    reasons = incomplete_exports(inputs.exports, inputs.regional).select(
-        "export_id", F.col("reason").alias("reject_reason")
-    )
-    return (
-        kept_exports(inputs.exports)
-        .select("export_id", "client_key", "kind")
-        .join(reasons, "export_id", "left")
+    return reject_reason(kept_exports(inputs.exports), inputs.regional).select(
+        "export_id", "client_key", "kind", "reject_reason"
     )
 
 
@@ -55,10 +56,9 @@ def kept_sheet_rows(inputs: BillingInputs) -> DataFrame:
 
     NA text in ``lease_status`` and ``region`` becomes null.
     """
-    dim = bounded_broadcast(export_dimension(inputs))
     return (
-        inputs.rows.join(dim, "export_id")
-        .dropDuplicates(["export_id", "row_no"])
+        inputs.rows.join(bounded_broadcast(export_dimension(inputs)), "export_id")
+        .repartition("export_id", "row_no")
         .select(
             "kind",
             "client_key",
@@ -70,6 +70,7 @@ def kept_sheet_rows(inputs: BillingInputs) -> DataFrame:
             na_to_null(F.col("region")).alias("region"),
             "reject_reason",
         )
+        .distinct()
     )
 
 

@@ -35,6 +35,18 @@ def _plan(spark: SparkSession, tables_dir: str) -> MonthPlan:
     return MonthPlan.open(spark, tables_dir)
 
 
+def _staged_plan(spark: SparkSession, tables_dir: str) -> MonthPlan:
+    """The month with its staged rows written first and read back.
+
+    For queries that use the staged rows several times: each use reads the narrow staged
+    table instead of staging the sheet rows again.
+    """
+    plan = _plan(spark, tables_dir)
+    root = output_root(spark)
+    jobs.write_staged(plan, root)
+    return MonthPlan(plan.inputs, plan.month, staged=jobs.read_staged(spark, root, plan.period))
+
+
 # The manifest ------------------------------------------------------------------------------
 
 
@@ -133,7 +145,7 @@ def roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def initial_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the detail as the period's partition, with the exception tables."""
-    plan = _plan(spark, tables_dir)
+    plan = _staged_plan(spark, tables_dir)
     root = output_root(spark)
     jobs.write_initial_analysis(plan, root)
     return detail_order(jobs.read_detail(spark, root, plan.period))

@@ -12,40 +12,43 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-EXPORT_COLUMNS = ("export_id", "path", "modified", "title", "header")
-ROW_COLUMNS = ("export_id", "row_no", "contract_id", "contract_name", "lease_status", "region")
-NAME_COLUMNS = ("line_no", "client_key", "customer")
-ITEM_COLUMNS = ("line_no", "customer_file_name", "description", "quantity")
-PRICE_COLUMNS = ("row_no", "lx_type_code", "invoice_description", "price")
-HISTORY_COLUMNS = (
-    "row_no",
-    "period",
-    "date",
-    "customer",
-    "lx_type",
-    "lx_type_code",
-    "invoice_description",
-    "quantity",
-    "price",
-    "total",
-    "lm_quantity",
-    "lm_price",
-    "lm_total",
-    "qnty_vs_lm",
-    "price_vs_lm",
-    "total_vs_lm",
-)
-RULE_COLUMNS = ("rule_no", "feed_key", "target_key", "match_on", "prefixes", "exclude_name_prefixes")
-REGIONAL_COLUMNS = ("client_key", "domestic_regions")
+# Declared input schemas, bound by column name; only the columns billing reads are listed,
+# so each scan reads just these columns.
+SCHEMAS = {
+    "lease_exports": (
+        "export_id bigint, path string, modified timestamp_ntz, title string, "
+        "header array<string>"
+    ),
+    "lease_rows": (
+        "export_id bigint, row_no bigint, contract_id string, contract_name string, "
+        "lease_status string, region string"
+    ),
+    "customer_names": "line_no bigint, client_key string, customer string",
+    "additional_items": (
+        "line_no bigint, customer_file_name string, description string, quantity string"
+    ),
+    "price_matrix": "row_no bigint, lx_type_code string, invoice_description string, price double",
+    "analysis_history": (
+        "row_no bigint, period date, date string, customer string, lx_type string, "
+        "lx_type_code string, invoice_description string, quantity double, price double, "
+        "total double, lm_quantity double, lm_price double, lm_total double, "
+        "qnty_vs_lm double, price_vs_lm double, total_vs_lm double"
+    ),
+    "routing_rules": (
+        "rule_no bigint, feed_key string, target_key string, match_on string, "
+        "prefixes array<string>, exclude_name_prefixes array<string>"
+    ),
+    "regional_clients": "client_key string, domestic_regions array<string>",
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) -> DataFrame:
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table with its declared schema (no schema inference from file footers)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 @dataclass(frozen=True)
@@ -69,12 +72,12 @@ class BillingInputs:
 def load_inputs(spark: SparkSession, tables_dir: str) -> BillingInputs:
     """Open every billing input under ``tables_dir``; nothing is read until an action."""
     return BillingInputs(
-        exports=read_table(spark, tables_dir, "lease_exports", EXPORT_COLUMNS),
-        rows=read_table(spark, tables_dir, "lease_rows", ROW_COLUMNS),
-        names=read_table(spark, tables_dir, "customer_names", NAME_COLUMNS),
-        items=read_table(spark, tables_dir, "additional_items", ITEM_COLUMNS),
-        prices=read_table(spark, tables_dir, "price_matrix", PRICE_COLUMNS),
-        history=read_table(spark, tables_dir, "analysis_history", HISTORY_COLUMNS),
-        rules=read_table(spark, tables_dir, "routing_rules", RULE_COLUMNS),
-        regional=read_table(spark, tables_dir, "regional_clients", REGIONAL_COLUMNS),
+        exports=read_table(spark, tables_dir, "lease_exports"),
+        rows=read_table(spark, tables_dir, "lease_rows"),
+        names=read_table(spark, tables_dir, "customer_names"),
+        items=read_table(spark, tables_dir, "additional_items"),
+        prices=read_table(spark, tables_dir, "price_matrix"),
+        history=read_table(spark, tables_dir, "analysis_history"),
+        rules=read_table(spark, tables_dir, "routing_rules"),
+        regional=read_table(spark, tables_dir, "regional_clients"),
     )

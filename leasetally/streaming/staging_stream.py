@@ -32,13 +32,7 @@ from leasetally.operators import counts, exports, staging
 from leasetally.plans.month import resolve_month
 from leasetally.session import output_root
 from leasetally.sources import sinks
-from leasetally.sources.tables import (
-    EXPORT_COLUMNS,
-    ROW_COLUMNS,
-    BillingInputs,
-    load_inputs,
-    table_path,
-)
+from leasetally.sources.tables import SCHEMAS, BillingInputs, load_inputs, table_path
 
 MANIFEST_LOG = "manifest_log"
 ROWS_LOG = "rows_log"
@@ -59,10 +53,13 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
 
 
-def table_stream(spark: SparkSession, path: str, columns) -> DataFrame:
+def table_stream(
+    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A file stream of a Parquet table given as a folder of parts or as one file."""
-    schema = spark.read.parquet(path).select(*columns).schema
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_folder(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
@@ -219,8 +216,8 @@ def _run_over_tables(spark: SparkSession, tables_dir: str, max_files: int | None
     inputs = load_inputs(spark, tables_dir)
     period = resolve_month(spark, inputs).period
     state_dir = os.path.join(output_root(spark), "streams", sinks.run_scoped_name("staging"))
-    manifest = table_stream(spark, table_path(tables_dir, "lease_exports"), EXPORT_COLUMNS)
-    rows = table_stream(spark, table_path(tables_dir, "lease_rows"), ROW_COLUMNS)
+    manifest = table_stream(spark, table_path(tables_dir, "lease_exports"), SCHEMAS["lease_exports"])
+    rows = table_stream(spark, table_path(tables_dir, "lease_rows"), SCHEMAS["lease_rows"])
     query, _ = start_staging_stream(
         spark, manifest, rows, inputs.rules, inputs.regional, period, state_dir
     )
