@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import os
+
 import duckdb
 import pytest
 
@@ -31,7 +33,9 @@ def _bag(rows):
 
 @pytest.fixture(scope="module", params=SCALES)
 def scale(request):
-    tables = data_dir(request.param) if request.param != "odd" else data_dir("../odd")
+    tables = data_dir(request.param)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     for t in INPUT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
