@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from leasetally.functions import UNIT_PRICE, money_product, unit_price
 
 
-def unmapped_customers(countable: DataFrame, items: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Lease client keys and item keys that the name list lacks, with their row counts."""
+def unmapped_customers(client_rows: DataFrame, items: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Lease client keys and item keys that the name list lacks, with their row counts.
+
+    ``client_rows`` has the countable lease rows per client (``client_key, rows``).
+    """
     known = lookup.select("client_key")
     lease = (
-        countable.groupBy("client_key")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .join(known, "client_key", "left_anti")
+        client_rows.join(known, "client_key", "left_anti")
         .select(F.lit("lease").alias("origin"), "client_key", "rows")
     )
     item = (
@@ -186,7 +187,10 @@ def billing_exceptions(
     unpriced: DataFrame,
     uncounted: DataFrame,
 ) -> DataFrame:
-    """Every exception of the run in one review table: ``kind, ref, detail, rows``."""
+    """Every exception of the run in one review table: ``kind, ref, detail, rows``.
+
+    ``uncounted`` has uncounted lease rows per client and reason (``client_key, reason, rows``).
+    """
     none = F.lit(None).cast("string")
     parts = [
         unmapped.select(
@@ -213,7 +217,7 @@ def billing_exceptions(
             none.alias("detail"),
             F.col("lines").cast("bigint").alias("rows"),
         ),
-        uncounted.groupBy("client_key", "reason").agg(F.count(F.lit(1)).alias("rows")).select(
+        uncounted.select(
             F.lit("uncounted lease").alias("kind"),
             F.col("client_key").alias("ref"),
             F.col("reason").alias("detail"),

@@ -28,38 +28,71 @@ def countable_leases(staged: DataFrame, regional: DataFrame) -> DataFrame:
     return with_regional(leases, regional)
 
 
-def count_by_status(countable: DataFrame) -> DataFrame:
+def lease_tally(countable: DataFrame) -> DataFrame:
+    """One pass over the countable rows: row counts per client, status and region.
+
+    ``regional`` marks clients billed by region and ``domestic`` their domestic regions.
+    Every count of the month derives from this small table, so the rows are scanned and
+    shuffled once (as partial aggregates), however many reports need counts.
+    """
+    return countable.groupBy(
+        "client_key",
+        "lease_status",
+        "region",
+        F.col("domestic_regions").isNotNull().alias("regional"),
+        F.coalesce(F.array_contains("domestic_regions", F.col("region")), F.lit(False)).alias(
+            "domestic"
+        ),
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def count_by_status(tally: DataFrame) -> DataFrame:
     return (
-        countable.where(F.col("domestic_regions").isNull() & F.col("lease_status").isNotNull())
+        tally.where(~F.col("regional") & F.col("lease_status").isNotNull())
         .groupBy("client_key", "lease_status")
-        .agg(F.count(F.lit(1)).alias("quantity"))
+        .agg(F.sum("rows").cast("bigint").alias("quantity"))
     )
 
 
-def count_by_status_region(countable: DataFrame) -> DataFrame:
-    counted = countable.where(
-        F.col("domestic_regions").isNotNull()
-        & F.col("lease_status").isNotNull()
-        & F.col("region").isNotNull()
-    )
+def count_by_status_region(tally: DataFrame) -> DataFrame:
     lx_type = F.concat(
         F.col("lease_status"),
-        F.when(
-            F.array_contains("domestic_regions", F.col("region")), F.lit(DOMESTIC_SUFFIX)
-        ).otherwise(F.lit(INTERNATIONAL_SUFFIX)),
+        F.when(F.col("domestic"), F.lit(DOMESTIC_SUFFIX)).otherwise(F.lit(INTERNATIONAL_SUFFIX)),
+    )
+    return tally.where(
+        F.col("regional") & F.col("lease_status").isNotNull() & F.col("region").isNotNull()
+    ).select(
+        "client_key",
+        "lease_status",
+        "region",
+        lx_type.alias("lx_type"),
+        F.col("rows").cast("bigint").alias("quantity"),
+    )
+
+
+def _uncounted_reason(regional):
+    return F.when(F.col("lease_status").isNull(), F.lit("no status")).when(
+        regional & F.col("region").isNull(), F.lit("no region")
     )
+
+
+def uncounted_by_reason(tally: DataFrame) -> DataFrame:
+    """Rows no count includes, per client and reason."""
     return (
-        counted.groupBy("client_key", "lease_status", "region", "domestic_regions")
-        .agg(F.count(F.lit(1)).alias("quantity"))
-        .select("client_key", "lease_status", "region", lx_type.alias("lx_type"), "quantity")
+        tally.withColumn("reason", _uncounted_reason(F.col("regional")))
+        .where(F.col("reason").isNotNull())
+        .groupBy("client_key", "reason")
+        .agg(F.sum("rows").cast("bigint").alias("rows"))
     )
 
 
+def rows_per_client(tally: DataFrame) -> DataFrame:
+    return tally.groupBy("client_key").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
 def uncounted_leases(countable: DataFrame) -> DataFrame:
     """Rows no count includes: no status, or a regional client's row with no region."""
-    reason = F.when(F.col("lease_status").isNull(), F.lit("no status")).when(
-        F.col("domestic_regions").isNotNull() & F.col("region").isNull(), F.lit("no region")
-    )
+    reason = _uncounted_reason(F.col("domestic_regions").isNotNull())
     return (
         countable.select("client_key", "export_id", "row_no", reason.alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -80,24 +80,31 @@ def read_staged(spark: SparkSession, root: str, period: date) -> DataFrame:
 # Initial analysis ------------------------------------------------------------------------
 
 
-def exception_tables(plan: MonthPlan) -> dict[str, DataFrame]:
-    return {
-        "unmapped_customers": plan.unmapped_customers,
-        "reject_incomplete_exports": plan.incomplete_exports,
-        "item_rejects": plan.item_rejects,
-        "unpriced_codes": plan.unpriced_codes,
-        "billing_exceptions": plan.billing_exceptions(),
-    }
+EXCEPTION_TABLES = (
+    "unmapped_customers",
+    "reject_incomplete_exports",
+    "item_rejects",
+    "unpriced_codes",
+    "billing_exceptions",
+)
+
+
+def exception_table(plan: MonthPlan, name: str) -> DataFrame:
+    """One exception table of the month; only the named table's plan is built."""
+    if name == "billing_exceptions":
+        return plan.billing_exceptions()
+    if name == "reject_incomplete_exports":
+        return plan.incomplete_exports
+    return getattr(plan, name)
 
 
-def write_exceptions(plan: MonthPlan, root: str, names=None) -> dict[str, str]:
-    tables = exception_tables(plan)
-    written = {}
-    for name in names or tables:
-        written[name] = sinks.replace_period(
-            tables[name], table_dir(root, EXCEPTIONS, name), plan.period
+def write_exceptions(plan: MonthPlan, root: str, names=EXCEPTION_TABLES) -> dict[str, str]:
+    return {
+        name: sinks.replace_period(
+            exception_table(plan, name), table_dir(root, EXCEPTIONS, name), plan.period
         )
-    return written
+        for name in names
+    }
 
 
 def read_exceptions(spark: SparkSession, root: str, name: str, period: date) -> DataFrame:
@@ -106,10 +113,20 @@ def read_exceptions(spark: SparkSession, root: str, name: str, period: date) ->
 
 
 def write_initial_analysis(plan: MonthPlan, root: str) -> str:
-    """Writes the detail as the ``period`` partition, in report order, and the exceptions."""
-    detail = plan.initial_analysis(ordered=True)
-    path = sinks.replace_period(detail, table_dir(root, DETAIL_TABLE), plan.period)
-    write_exceptions(plan, root)
+    """Writes the detail as the ``period`` partition, in report order, and the exceptions.
+
+    The six tables share the month's lease tally and lines, both line-level (one row per
+    client, status and region); they are kept in memory for the duration of the writes
+    instead of being recomputed from the staged rows for each table.
+    """
+    shared = [plan.tally.persist(), plan.monthly_lines.persist()]
+    try:
+        detail = plan.initial_analysis(ordered=True)
+        path = sinks.replace_period(detail, table_dir(root, DETAIL_TABLE), plan.period)
+        write_exceptions(plan, root)
+    finally:
+        for df in shared:
+            df.unpersist()
     return path
 
 

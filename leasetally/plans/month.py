@@ -117,13 +117,17 @@ class MonthPlan:
     def countable(self) -> DataFrame:
         return counts.countable_leases(self.staged, self.inputs.regional)
 
+    @cached_property
+    def tally(self) -> DataFrame:
+        return counts.lease_tally(self.countable)
+
     @cached_property
     def by_status(self) -> DataFrame:
-        return counts.count_by_status(self.countable)
+        return counts.count_by_status(self.tally)
 
     @cached_property
     def by_status_region(self) -> DataFrame:
-        return counts.count_by_status_region(self.countable)
+        return counts.count_by_status_region(self.tally)
 
     @cached_property
     def uncounted(self) -> DataFrame:
@@ -164,7 +168,9 @@ class MonthPlan:
 
     @cached_property
     def unmapped_customers(self) -> DataFrame:
-        return checks.unmapped_customers(self.countable, self.item_lines, self.lookup)
+        return checks.unmapped_customers(
+            counts.rows_per_client(self.tally), self.item_lines, self.lookup
+        )
 
     @cached_property
     def unpriced_codes(self) -> DataFrame:
@@ -176,7 +182,7 @@ class MonthPlan:
             self.incomplete_exports,
             self.item_rejects,
             self.unpriced_codes,
-            self.uncounted,
+            counts.uncounted_by_reason(self.tally),
         )
 
     def client_readiness(self) -> DataFrame:

@@ -11,7 +11,8 @@ and unions them. Each micro-batch (``foreachBatch``):
 3. stages those keys again from the logs with the batch staging operators (newest export
    per client and kind, exact repeats once, routing) and replaces their partitions of the
    staged table and of the running counts. Sheet rows are read only for the kept exports
-   of those keys: the log is partitioned by export id and the join prunes it.
+   of those keys: the row log is partitioned by a hash bucket of the export id, and only
+   the buckets of those exports are read.
 
 Each replaced partition also holds one marker row (null ``row_no``), so that a key whose
 newest export has no rows still replaces the rows of the export it superseded. Readers drop
@@ -23,6 +24,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,12 @@ ROWS_LOG = "rows_log"
 STAGED = "staged"
 COUNTS = "status_counts"
 CHECKPOINT = "checkpoint"
+# Hash buckets of the row log; a batch reads the buckets of the exports it re-stages.
+ROW_BUCKETS = 64
+
+
+def row_bucket(export_id, buckets: int = ROW_BUCKETS):
+    return F.pmod(F.xxhash64(export_id), F.lit(buckets)).cast("int")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -113,39 +121,51 @@ class StagingSink:
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """Every manifest row received so far, once each."""
-        return self._read_log(spark, MANIFEST_LOG, self.export_schema).dropDuplicates(
-            ["export_id"]
-        )
+        logged = self._read_log(spark, MANIFEST_LOG, self._with_batch(self.export_schema))
+        return logged.drop("batch").dropDuplicates(["export_id"])
 
-    def sheet_rows(self, spark: SparkSession) -> DataFrame:
-        return self._read_log(spark, ROWS_LOG, self.row_schema)
+    def sheet_rows(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
+        """Logged sheet rows of the given buckets (the filter prunes the other folders)."""
+        rows = self._read_log(spark, ROWS_LOG, self._with_batch(self.row_schema, True))
+        return rows.where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = batch.withColumn("batch", F.lit(batch_id))
         new_exports = tagged.where(F.col("event") == "export").select("export.*", "batch")
-        new_rows = tagged.where(F.col("event") == "row").select("row.*", "batch")
+        new_rows = tagged.where(F.col("event") == "row").select(
+            "row.*", row_bucket(F.col("row.export_id")).alias("bucket"), "batch"
+        )
         sinks.replace_partitions(new_exports, self.path(MANIFEST_LOG), ["batch"])
-        sinks.replace_partitions(new_rows, self.path(ROWS_LOG), ["export_id", "batch"])
+        sinks.replace_partitions(new_rows, self.path(ROWS_LOG), ["bucket", "batch"])
 
+        # The batch is read back from its own log folders, not from the source again.
+        manifest_log = self._read_log(spark, MANIFEST_LOG, self._with_batch(self.export_schema))
+        rows_log = self._read_log(spark, ROWS_LOG, self._with_batch(self.row_schema, True))
+        batch_exports = manifest_log.where(F.col("batch") == batch_id).drop("batch")
+        batch_export_ids = rows_log.where(F.col("batch") == batch_id).select("export_id").distinct()
         manifest = self.manifest(spark)
         keyed = exports.accepted_exports(manifest).select("export_id", "client_key")
         touched = (
-            exports.accepted_exports(new_exports.drop("batch"))
+            exports.accepted_exports(batch_exports)
             .select("client_key")
-            .unionByName(
-                new_rows.select("export_id").distinct().join(keyed, "export_id").select(
-                    "client_key"
-                )
-            )
+            .unionByName(batch_export_ids.join(keyed, "export_id").select("client_key"))
             .distinct()
+            .persist()
         )
         touched_manifest = manifest.join(
             touched, client_key_from_title(manifest["title"]) == touched["client_key"], "left_semi"
         )
+        buckets = [
+            r["bucket"]
+            for r in exports.kept_exports(touched_manifest)
+            .select(row_bucket(F.col("export_id")).alias("bucket"))
+            .distinct()
+            .collect()
+        ]
         inputs = BillingInputs(
             exports=touched_manifest,
-            rows=self.sheet_rows(spark),
+            rows=self.sheet_rows(spark, buckets),
             names=None,
             items=None,
             prices=None,
@@ -153,19 +173,31 @@ class StagingSink:
             rules=self.rules,
             regional=self.regional,
         )
-        staged = staging.staged_rows(inputs, self.period)
-        markers = touched.select(F.col("client_key").alias("source_key"))
-        staged_out = staged.unionByName(markers, allowMissingColumns=True)
-        sinks.replace_partitions(staged_out, self.path(STAGED), ["source_key"])
-
-        by_source = (
-            counts.countable_leases(staged, self.regional)
-            .where(F.col("domestic_regions").isNull() & F.col("lease_status").isNotNull())
-            .groupBy("source_key", "client_key", "lease_status")
-            .agg(F.count(F.lit(1)).alias("quantity"))
-        )
-        counts_out = by_source.unionByName(markers, allowMissingColumns=True)
-        sinks.replace_partitions(counts_out, self.path(COUNTS), ["source_key"])
+        # The re-staged rows feed two writes; keep them (spilling to disk) for this batch.
+        staged = staging.staged_rows(inputs, self.period).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            markers = touched.select(F.col("client_key").alias("source_key"))
+            staged_out = staged.unionByName(markers, allowMissingColumns=True)
+            sinks.replace_partitions(staged_out, self.path(STAGED), ["source_key"])
+
+            countable = counts.countable_leases(staged, self.regional)
+            by_source = (
+                countable.where(
+                    F.col("domestic_regions").isNull() & F.col("lease_status").isNotNull()
+                )
+                .groupBy("source_key", "client_key", "lease_status")
+                .agg(F.count(F.lit(1)).alias("quantity"))
+            )
+            counts_out = by_source.unionByName(markers, allowMissingColumns=True)
+            sinks.replace_partitions(counts_out, self.path(COUNTS), ["source_key"])
+        finally:
+            staged.unpersist()
+            touched.unpersist()
+
+    @staticmethod
+    def _with_batch(schema: T.StructType, bucketed: bool = False) -> T.StructType:
+        extra = [T.StructField("bucket", T.IntegerType())] if bucketed else []
+        return T.StructType(schema.fields + extra + [T.StructField("batch", T.LongType())])
 
 
 def start_staging_stream(
