@@ -114,3 +114,46 @@ def approx_distinct_contracts(staged: DataFrame, relative_error: float = 0.01) -
         .where(F.col("with_id") > 0)
         .drop("with_id")
     )
+
+
+def repeated_contracts(staged_leases: DataFrame) -> DataFrame:
+    """Contract IDs that appear on several rows of one export, so they are counted twice.
+
+    Per billed key, export and contract ID: the number of rows and the first and last row
+    numbers. Aggregates only, so a degenerate export (one ID on every row) stays one row.
+    """
+    return (
+        staged_leases.where(F.col("contract_id").isNotNull())
+        .groupBy("client_key", "export_id", "contract_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("row_no").alias("first_row"),
+            F.max("row_no").alias("last_row"),
+        )
+        .where(F.col("rows") >= 2)
+    )
+
+
+def count_reconciliation(tally: DataFrame, count_lines: DataFrame) -> DataFrame:
+    """Per billed key: countable rows, rows in a count, rows left uncounted, rows billed.
+
+    ``staged_rows = counted_rows + uncounted_rows`` always holds; ``billed_rows`` is 0 for a
+    key without a customer name, whose counts make no line.
+    """
+    regional = F.col("regional")
+    counted = F.col("lease_status").isNotNull() & (~regional | F.col("region").isNotNull())
+    per_key = tally.groupBy("client_key").agg(
+        F.sum("rows").cast("bigint").alias("staged_rows"),
+        F.sum(F.when(counted, F.col("rows")).otherwise(0)).cast("bigint").alias("counted_rows"),
+        F.sum(F.when(~counted, F.col("rows")).otherwise(0)).cast("bigint").alias("uncounted_rows"),
+    )
+    billed = count_lines.groupBy("client_key").agg(
+        F.sum("quantity").cast("bigint").alias("billed_rows")
+    )
+    return per_key.join(billed, "client_key", "left").select(
+        "client_key",
+        "staged_rows",
+        "counted_rows",
+        "uncounted_rows",
+        F.coalesce("billed_rows", F.lit(0)).cast("bigint").alias("billed_rows"),
+    )

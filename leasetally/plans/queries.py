@@ -99,6 +99,17 @@ def client_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _plan(spark, tables_dir).client_readiness()
 
 
+def repeated_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts pasted on several rows of one export (each row is counted and billed)."""
+    return counts.repeated_contracts(_plan(spark, tables_dir).staged_lease_rows)
+
+
+def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per billed key: every countable lease row is either counted or reported uncounted."""
+    plan = _plan(spark, tables_dir)
+    return counts.count_reconciliation(plan.tally, plan.count_lines)
+
+
 # Counts and lines --------------------------------------------------------------------------
 
 
