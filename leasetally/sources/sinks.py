@@ -58,11 +58,22 @@ def replace_period(
     return target
 
 
-def replace_partitions(df: DataFrame, table_dir: str, partition_by: Sequence[str]) -> str:
-    """Writes ``df`` with dynamic overwrite: only the partitions it holds are replaced."""
+def replace_partitions(
+    df: DataFrame, table_dir: str, partition_by: Sequence[str], tasks: int | None = None
+) -> str:
+    """Writes ``df`` with dynamic overwrite: only the partitions it holds are replaced.
+
+    ``tasks`` fixes the number of write tasks (rows hashed on the partition columns) for
+    small tables with many partitions, such as per-client counts: adaptive rebalancing
+    would merge such a table into one task that writes every partition folder in turn.
+    Leave it unset for row-level tables, whose large partitions rebalancing splits.
+    """
+    if tasks:
+        spread = df.repartition(tasks, *partition_by)
+    else:
+        spread = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table_dir)

@@ -189,7 +189,11 @@ class StagingSink:
                 .agg(F.count(F.lit(1)).alias("quantity"))
             )
             counts_out = by_source.unionByName(markers, allowMissingColumns=True)
-            sinks.replace_partitions(counts_out, self.path(COUNTS), ["source_key"])
+            # Counts are line-level (clients x statuses), so a fixed hash spread is safe.
+            write_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            sinks.replace_partitions(
+                counts_out, self.path(COUNTS), ["source_key"], tasks=write_tasks
+            )
         finally:
             staged.unpersist()
             touched.unpersist()
