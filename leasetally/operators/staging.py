@@ -74,13 +74,8 @@ def kept_sheet_rows(inputs: BillingInputs) -> DataFrame:
     )
 
 
-def routed_sheet_rows(inputs: BillingInputs) -> DataFrame:
-    """Kept sheet rows with routing: ``targets``, ``is_feed`` and ``excluded``.
-
-    Only lease rows are routed; equipment rows keep their export's key.
-    """
+def _routed(rows: DataFrame, inputs: BillingInputs) -> DataFrame:
     rules = bounded_broadcast(feed_rule_sets(inputs.rules))
-    rows = kept_sheet_rows(inputs)
     joined = rows.join(
         rules,
         (rows["client_key"] == rules["feed_key"]) & (rows["kind"] == F.lit("lease")),
@@ -89,6 +84,14 @@ def routed_sheet_rows(inputs: BillingInputs) -> DataFrame:
     return with_targets(joined).drop("feed_rules")
 
 
+def routed_sheet_rows(inputs: BillingInputs) -> DataFrame:
+    """Kept sheet rows with routing: ``targets``, ``is_feed`` and ``excluded``.
+
+    Only lease rows are routed; equipment rows keep their export's key.
+    """
+    return _routed(kept_sheet_rows(inputs), inputs)
+
+
 def staged_rows(inputs: BillingInputs, period: date) -> DataFrame:
     """Staged rows plus ``source_key`` (the export's own key) and ``reject_reason``."""
     routed = routed_sheet_rows(inputs).withColumnRenamed("client_key", "source_key")
@@ -134,3 +137,44 @@ def unrouted_contracts(inputs: BillingInputs) -> DataFrame:
             "contract_name",
         )
     )
+
+
+def export_reconciliation(inputs: BillingInputs) -> DataFrame:
+    """Per kept export: sheet rows received, exact copies dropped, rows routed nowhere, and
+    staged rows (a row routed to two keys is staged twice).
+
+    ``sheet_rows - copies`` is the export's distinct rows, of which ``unrouted_rows`` reach
+    no key. Copies share ``(export_id, row_no)`` and every value, so grouping on the pair
+    and the routed columns counts each row's copies with a hash aggregate; the rows are
+    clustered on the pair, so a large export spreads over all tasks. A kept export without
+    rows reports zeros.
+    """
+    dim = export_dimension(inputs).select("export_id", "client_key", "kind")
+    distinct_rows = (
+        inputs.rows.join(bounded_broadcast(dim), "export_id")
+        .repartition("export_id", "row_no")
+        .groupBy("export_id", "row_no", "client_key", "kind", "contract_id", "contract_name")
+        .agg(F.count(F.lit(1)).alias("received"))
+    )
+    per_export = (
+        _routed(distinct_rows, inputs)
+        .groupBy("export_id")
+        .agg(
+            F.sum("received").alias("sheet_rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count_if(F.size("targets") == 0).alias("unrouted_rows"),
+            F.sum(F.size("targets")).alias("staged_rows"),
+        )
+    )
+    zero = F.lit(0).cast("bigint")
+    return dim.join(per_export, "export_id", "left").select(
+        "export_id",
+        "client_key",
+        "kind",
+        F.coalesce(F.col("sheet_rows").cast("bigint"), zero).alias("sheet_rows"),
+        F.coalesce((F.col("sheet_rows") - F.col("distinct_rows")).cast("bigint"), zero).alias(
+            "copies"
+        ),
+        F.coalesce(F.col("unrouted_rows").cast("bigint"), zero).alias("unrouted_rows"),
+        F.coalesce(F.col("staged_rows").cast("bigint"), zero).alias("staged_rows"),
+    )

@@ -87,6 +87,11 @@ def unrouted_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.unrouted_contracts(load_inputs(spark, tables_dir))
 
 
+def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per kept export: every sheet row is a copy, routed nowhere, or staged under a key."""
+    return staging.export_reconciliation(load_inputs(spark, tables_dir))
+
+
 def uncounted_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _plan(spark, tables_dir).uncounted
 

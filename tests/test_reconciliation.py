@@ -2,17 +2,19 @@
 
 Built on the example month, with made-up rows added to export 1 (feed ``group``): an exact
 copy of row 1, contract ``01001`` pasted again as row 6, two rows without an ID, and
-``05002`` (routed to both ``group_a`` and ``group_b``) pasted again as row 9.
+``05002`` (routed to both ``group_a`` and ``group_b``) pasted again as row 9. The export
+reconciliation also gets a made-up export 5 that has no rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
-from example_month import AS_OF, ROWS, example_inputs
-from leasetally.operators import counts
+from example_month import AS_OF, EXPORTS, HEADER, ROWS, example_inputs
+from leasetally.operators import counts, staging
 from leasetally.plans.month import BillingMonth, MonthPlan
 from leasetally.sources.tables import SCHEMAS
 
@@ -66,3 +68,22 @@ def test_count_reconciliation(plan):
     ]
     for _, staged, counted, uncounted, _ in got:
         assert staged == counted + uncounted
+
+
+def test_export_reconciliation(spark, plan):
+    empty = (5, "in/empty.xlsx", datetime(2024, 3, 1, 9), "Lease Count empty.xlsx", HEADER)
+    exports = spark.createDataFrame(EXPORTS + [empty], SCHEMAS["lease_exports"])
+    inputs = replace(plan.inputs, exports=exports)
+    got = _rows(
+        staging.export_reconciliation(inputs),
+        "export_id", "client_key", "kind", "sheet_rows", "copies", "unrouted_rows", "staged_rows",
+    )
+    assert got == [
+        # Nine distinct rows; 05002 (rows 5 and 9) is staged under two keys.
+        (1, "group", "lease", 10, 1, 0, 11),
+        # Home G matches no prefix rule and the remainder excludes it.
+        (2, "pair", "lease", 3, 0, 1, 2),
+        (3, "globe", "lease", 5, 0, 0, 5),
+        (4, "stray", "lease", 1, 0, 0, 1),
+        (5, "empty", "lease", 0, 0, 0, 0),
+    ]
