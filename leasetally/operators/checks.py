@@ -140,16 +140,20 @@ def price_changes(detail: DataFrame) -> DataFrame:
 
 
 def client_readiness(
-    staged_leases: DataFrame,
+    tally: DataFrame,
     names: DataFrame,
     lookup: DataFrame,
     count_lines: DataFrame,
     prices: DataFrame,
 ) -> DataFrame:
-    """Per client key: rows staged, export rejected, name known, lines made and priced."""
-    staged = staged_leases.groupBy("client_key").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.bool_or(F.col("reject_reason").isNotNull()).alias("rejected"),
+    """Per client key: rows staged, export rejected, name known, lines made and priced.
+
+    ``tally`` is the month's lease tally (staged lease rows per client, status and region,
+    rejected exports included).
+    """
+    staged = tally.groupBy("client_key").agg(
+        F.sum("rows").cast("bigint").alias("staged_rows"),
+        F.bool_or("rejected").alias("rejected"),
     )
     keys = (
         names.where(F.col("client_key").isNotNull())

@@ -28,14 +28,16 @@ def countable_leases(staged: DataFrame, regional: DataFrame) -> DataFrame:
     return with_regional(leases, regional)
 
 
-def lease_tally(countable: DataFrame) -> DataFrame:
-    """One pass over the countable rows: row counts per client, status and region.
+def lease_tally(staged: DataFrame, regional: DataFrame) -> DataFrame:
+    """One pass over the staged lease rows: row counts per client, status and region.
 
-    ``regional`` marks clients billed by region and ``domestic`` their domestic regions.
-    Every count of the month derives from this small table, so the rows are scanned and
-    shuffled once (as partial aggregates), however many reports need counts.
+    ``regional`` marks clients billed by region, ``domestic`` their domestic regions and
+    ``rejected`` rows of an export that cannot be counted. Every count and per-client check
+    of the month derives from this small table, so the sheet rows are scanned and shuffled
+    once (as partial aggregates), however many reports need counts.
     """
-    return countable.groupBy(
+    leases = with_regional(staged.where(F.col("kind") == "lease"), regional)
+    return leases.groupBy(
         "client_key",
         "lease_status",
         "region",
@@ -43,12 +45,19 @@ def lease_tally(countable: DataFrame) -> DataFrame:
         F.coalesce(F.array_contains("domestic_regions", F.col("region")), F.lit(False)).alias(
             "domestic"
         ),
+        F.col("reject_reason").isNotNull().alias("rejected"),
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def counted(tally: DataFrame) -> DataFrame:
+    """Tally rows of exports that can be counted."""
+    return tally.where(~F.col("rejected"))
+
+
 def count_by_status(tally: DataFrame) -> DataFrame:
     return (
-        tally.where(~F.col("regional") & F.col("lease_status").isNotNull())
+        counted(tally)
+        .where(~F.col("regional") & F.col("lease_status").isNotNull())
         .groupBy("client_key", "lease_status")
         .agg(F.sum("rows").cast("bigint").alias("quantity"))
     )
@@ -59,7 +68,7 @@ def count_by_status_region(tally: DataFrame) -> DataFrame:
         F.col("lease_status"),
         F.when(F.col("domestic"), F.lit(DOMESTIC_SUFFIX)).otherwise(F.lit(INTERNATIONAL_SUFFIX)),
     )
-    return tally.where(
+    return counted(tally).where(
         F.col("regional") & F.col("lease_status").isNotNull() & F.col("region").isNotNull()
     ).select(
         "client_key",
@@ -79,7 +88,8 @@ def _uncounted_reason(regional):
 def uncounted_by_reason(tally: DataFrame) -> DataFrame:
     """Rows no count includes, per client and reason."""
     return (
-        tally.withColumn("reason", _uncounted_reason(F.col("regional")))
+        counted(tally)
+        .withColumn("reason", _uncounted_reason(F.col("regional")))
         .where(F.col("reason").isNotNull())
         .groupBy("client_key", "reason")
         .agg(F.sum("rows").cast("bigint").alias("rows"))
@@ -87,7 +97,8 @@ def uncounted_by_reason(tally: DataFrame) -> DataFrame:
 
 
 def rows_per_client(tally: DataFrame) -> DataFrame:
-    return tally.groupBy("client_key").agg(F.sum("rows").cast("bigint").alias("rows"))
+    """Countable lease rows per client."""
+    return counted(tally).groupBy("client_key").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
 def uncounted_leases(countable: DataFrame) -> DataFrame:
@@ -141,11 +152,11 @@ def count_reconciliation(tally: DataFrame, count_lines: DataFrame) -> DataFrame:
     key without a customer name, whose counts make no line.
     """
     regional = F.col("regional")
-    counted = F.col("lease_status").isNotNull() & (~regional | F.col("region").isNotNull())
-    per_key = tally.groupBy("client_key").agg(
+    in_count = F.col("lease_status").isNotNull() & (~regional | F.col("region").isNotNull())
+    per_key = counted(tally).groupBy("client_key").agg(
         F.sum("rows").cast("bigint").alias("staged_rows"),
-        F.sum(F.when(counted, F.col("rows")).otherwise(0)).cast("bigint").alias("counted_rows"),
-        F.sum(F.when(~counted, F.col("rows")).otherwise(0)).cast("bigint").alias("uncounted_rows"),
+        F.sum(F.when(in_count, F.col("rows")).otherwise(0)).cast("bigint").alias("counted_rows"),
+        F.sum(F.when(~in_count, F.col("rows")).otherwise(0)).cast("bigint").alias("uncounted_rows"),
     )
     billed = count_lines.groupBy("client_key").agg(
         F.sum("quantity").cast("bigint").alias("billed_rows")

@@ -204,7 +204,7 @@ def monthly_billing_run(
     plan = MonthPlan.open(spark, tables_dir, as_of)
     period = plan.period
     write_staged(plan, root)
-    staged = MonthPlan(plan.inputs, plan.month, staged=read_staged(spark, root, period))
+    staged = plan.with_staged(read_staged(spark, root, period))
     write_initial_analysis(staged, root)
     review = ReviewPlan(read_detail(spark, root, period), period)
     write_final_report(review, root)

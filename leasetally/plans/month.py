@@ -2,12 +2,20 @@
 
 ``MonthPlan`` builds each intermediate once (``cached_property``) and lets the jobs and
 reports share them, so a job that needs staging, lines and the detail declares one Spark
-plan. Nothing here triggers a job except the size checks behind broadcast hints and, when no
-date is given, reading the manifest's latest arrival day.
+plan. Jobs run only for the size checks behind broadcast hints, for reading the manifest's
+latest arrival day when no date is given, and for writing the lease tally.
+
+The lease tally (staged lease rows per client, status and region) feeds every count, line
+and per-client check, often several of them in one query. Spark plans each use as its own
+branch, with its own filters pushed down, so the branches would each scan and de-duplicate
+the sheet rows. When the plan has an output root, the tally is therefore written once, as
+the period's partition of ``lease_tally``, and read back: the sheet rows are read once per
+query, and a lost executor recomputes from the written table.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -28,9 +36,16 @@ from leasetally.operators import (
     reports,
     staging,
 )
+from leasetally.session import output_root
+from leasetally.sources import sinks
 from leasetally.sources.tables import BillingInputs, load_inputs
 
 AS_OF_CONF = "spark.leasetally.asOf"
+TALLY_TABLE = "lease_tally"
+TALLY_SCHEMA = (
+    "client_key string, lease_status string, region string, regional boolean, "
+    "domestic boolean, rejected boolean, rows bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -70,17 +85,32 @@ class MonthPlan:
     """Lazy DataFrames of one billing month over one set of inputs."""
 
     def __init__(
-        self, inputs: BillingInputs, month: BillingMonth, staged: DataFrame | None = None
+        self,
+        inputs: BillingInputs,
+        month: BillingMonth,
+        staged: DataFrame | None = None,
+        root: str | None = None,
     ):
-        """``staged`` replaces the staging step with an already written staged table."""
+        """``staged`` replaces the staging step with an already written staged table;
+        ``root`` is the output folder where the lease tally is written (kept lazy if None).
+        """
         self.inputs = inputs
         self.month = month
         self._staged = staged
+        self.root = root
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, as_of: date | None = None) -> "MonthPlan":
         inputs = load_inputs(spark, tables_dir)
-        return cls(inputs, resolve_month(spark, inputs, as_of))
+        try:
+            root = output_root(spark)
+        except RuntimeError:
+            root = None
+        return cls(inputs, resolve_month(spark, inputs, as_of), root=root)
+
+    def with_staged(self, staged: DataFrame) -> "MonthPlan":
+        """The same month over an already written staged table."""
+        return MonthPlan(self.inputs, self.month, staged=staged, root=self.root)
 
     @property
     def period(self) -> date:
@@ -119,7 +149,12 @@ class MonthPlan:
 
     @cached_property
     def tally(self) -> DataFrame:
-        return counts.lease_tally(self.countable)
+        """The lease tally; written under the output root and read back when there is one."""
+        tally = counts.lease_tally(self.staged, self.inputs.regional)
+        if self.root is None:
+            return tally
+        folder = sinks.replace_period(tally, os.path.join(self.root, TALLY_TABLE), self.period)
+        return tally.sparkSession.read.schema(TALLY_SCHEMA).parquet(folder)
 
     @cached_property
     def by_status(self) -> DataFrame:
@@ -187,7 +222,7 @@ class MonthPlan:
 
     def client_readiness(self) -> DataFrame:
         return checks.client_readiness(
-            self.staged_lease_rows,
+            self.tally,
             self.inputs.names,
             self.lookup,
             self.count_lines,

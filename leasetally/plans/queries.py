@@ -44,7 +44,7 @@ def _staged_plan(spark: SparkSession, tables_dir: str) -> MonthPlan:
     plan = _plan(spark, tables_dir)
     root = output_root(spark)
     jobs.write_staged(plan, root)
-    return MonthPlan(plan.inputs, plan.month, staged=jobs.read_staged(spark, root, plan.period))
+    return plan.with_staged(jobs.read_staged(spark, root, plan.period))
 
 
 # The manifest ------------------------------------------------------------------------------

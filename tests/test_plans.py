@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
+from leasetally.operators import counts
 from leasetally.plans import queries
 from leasetally.plans.month import MonthPlan
 
@@ -37,11 +38,17 @@ def test_prior_month_filter_reaches_the_scan(month):
 
 
 def test_sheet_rows_scan_reads_only_billing_columns(month):
-    text = _plan_text(month.by_status)
+    text = _plan_text(counts.lease_tally(month.staged, month.inputs.regional))
     scans = [line for line in text.split("\n") if "lease_rows.parquet" in line]
     assert scans and all("rentable_sf" not in line and "landlord" not in line for line in scans)
 
 
+def test_counts_and_checks_read_the_written_tally(month):
+    for df in (month.by_status, month.monthly_lines, month.client_readiness()):
+        text = _plan_text(df)
+        assert "lease_rows.parquet" not in text and "lease_tally" in text
+
+
 def test_staging_clusters_rows_on_the_row_key(month):
     text = _plan_text(month.stage_leases)
     row_shuffles = [line for line in text.split("\n") if "Exchange hashpartitioning(export_id" in line]

@@ -74,7 +74,7 @@ def _expected(spark):
     staged = staging.staged_rows(inputs, PERIOD)
     return (
         sorted(staging.stage_leases(inputs, PERIOD).collect()),
-        sorted(counts.count_by_status(counts.lease_tally(counts.countable_leases(staged, base.regional))).collect()),
+        sorted(counts.count_by_status(counts.lease_tally(staged, base.regional)).collect()),
     )
 
 
