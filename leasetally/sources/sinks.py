@@ -59,7 +59,11 @@ def replace_period(
 
 
 def replace_partitions(
-    df: DataFrame, table_dir: str, partition_by: Sequence[str], tasks: int | None = None
+    df: DataFrame,
+    table_dir: str,
+    partition_by: Sequence[str],
+    tasks: int | None = None,
+    sort_by: Sequence[str] = (),
 ) -> str:
     """Writes ``df`` with dynamic overwrite: only the partitions it holds are replaced.
 
@@ -67,11 +71,15 @@ def replace_partitions(
     small tables with many partitions, such as per-client counts: adaptive rebalancing
     would merge such a table into one task that writes every partition folder in turn.
     Leave it unset for row-level tables, whose large partitions rebalancing splits.
+    ``sort_by`` orders rows within each file, so that Parquet row-group statistics on those
+    columns let later filtered reads skip row groups.
     """
     if tasks:
         spread = df.repartition(tasks, *partition_by)
     else:
         spread = df.hint("rebalance", *partition_by)
+    if sort_by:
+        spread = spread.sortWithinPartitions(*partition_by, *sort_by)
     (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -43,6 +43,10 @@ COUNTS = "status_counts"
 CHECKPOINT = "checkpoint"
 # Hash buckets of the row log; a batch reads the buckets of the exports it re-stages.
 ROW_BUCKETS = 64
+# Up to this many re-staged exports, their ids also filter the row-log scan; with the log
+# files sorted by export id, Parquet row-group statistics then skip other exports' rows.
+# Above it only the bucket folders are pruned (staging still keeps only these exports).
+MAX_ID_FILTER = 10_000
 
 
 def row_bucket(export_id, buckets: int = ROW_BUCKETS):
@@ -124,10 +128,30 @@ class StagingSink:
         logged = self._read_log(spark, MANIFEST_LOG, self._with_batch(self.export_schema))
         return logged.drop("batch").dropDuplicates(["export_id"])
 
-    def sheet_rows(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
-        """Logged sheet rows of the given buckets (the filter prunes the other folders)."""
+    def sheet_rows(
+        self, spark: SparkSession, buckets: list[int], export_ids: list[int] | None = None
+    ) -> DataFrame:
+        """Logged sheet rows of the given buckets (the filter prunes the other folders),
+        and of the given exports when their ids are listed.
+        """
         rows = self._read_log(spark, ROWS_LOG, self._with_batch(self.row_schema, True))
-        return rows.where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
+        rows = rows.where(F.col("bucket").isin(buckets))
+        if export_ids is not None:
+            rows = rows.where(F.col("export_id").isin(export_ids))
+        return rows.drop("bucket", "batch")
+
+    @staticmethod
+    def restaged_exports(kept: DataFrame) -> tuple[list[int], list[int] | None]:
+        """Buckets of the kept exports to re-stage, and their ids if there are few enough.
+
+        Reads at most ``MAX_ID_FILTER + 1`` ids and at most ``ROW_BUCKETS`` buckets.
+        """
+        ids = [r["export_id"] for r in kept.select("export_id").limit(MAX_ID_FILTER + 1).collect()]
+        buckets = [
+            r["bucket"]
+            for r in kept.select(row_bucket(F.col("export_id")).alias("bucket")).distinct().collect()
+        ]
+        return buckets, (ids if len(ids) <= MAX_ID_FILTER else None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -137,7 +161,9 @@ class StagingSink:
             "row.*", row_bucket(F.col("row.export_id")).alias("bucket"), "batch"
         )
         sinks.replace_partitions(new_exports, self.path(MANIFEST_LOG), ["batch"])
-        sinks.replace_partitions(new_rows, self.path(ROWS_LOG), ["bucket", "batch"])
+        sinks.replace_partitions(
+            new_rows, self.path(ROWS_LOG), ["bucket", "batch"], sort_by=["export_id", "row_no"]
+        )
 
         # The batch is read back from its own log folders, not from the source again.
         manifest_log = self._read_log(spark, MANIFEST_LOG, self._with_batch(self.export_schema))
@@ -156,16 +182,14 @@ class StagingSink:
         touched_manifest = manifest.join(
             touched, client_key_from_title(manifest["title"]) == touched["client_key"], "left_semi"
         )
-        buckets = [
-            r["bucket"]
-            for r in exports.kept_exports(touched_manifest)
-            .select(row_bucket(F.col("export_id")).alias("bucket"))
-            .distinct()
-            .collect()
-        ]
+        kept = exports.kept_exports(touched_manifest).persist()
+        try:
+            buckets, export_ids = self.restaged_exports(kept)
+        finally:
+            kept.unpersist()
         inputs = BillingInputs(
             exports=touched_manifest,
-            rows=self.sheet_rows(spark, buckets),
+            rows=self.sheet_rows(spark, buckets, export_ids),
             names=None,
             items=None,
             prices=None,
