@@ -2,12 +2,15 @@
 
 Jobs write their tables under one output root. It comes from the ``spark.leasetally.outputDir``
 setting, or else from a ``leasetally`` folder inside the cluster's checkpoint folder
-(``spark.checkpoint.dir``), which every executor can reach.
+(``spark.checkpoint.dir``), which every executor can reach. A session in local mode with
+neither setting gets a new temporary folder of its own, recorded in the session so that every
+job of the session uses it; on a cluster one of the settings is required.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -46,8 +49,13 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured
     base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder all executors share"
-        )
-    return os.path.join(base, "leasetally")
+    if base:
+        return os.path.join(base, "leasetally")
+    if spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a folder of its own is shared by all of them.
+        local = tempfile.mkdtemp(prefix="leasetally-")
+        spark.conf.set(OUTPUT_DIR_CONF, local)
+        return local
+    raise RuntimeError(
+        f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder all executors share"
+    )
