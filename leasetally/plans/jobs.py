@@ -116,8 +116,9 @@ def write_initial_analysis(plan: MonthPlan, root: str) -> str:
     """Writes the detail as the ``period`` partition, in report order, and the exceptions.
 
     The six tables share the month's lease tally and lines, both line-level (one row per
-    client, status and region); they are kept in memory for the duration of the writes
-    instead of being recomputed from the staged rows for each table.
+    client, status and region). The tally is a written table when the plan has an output
+    root; both are also kept in memory for the duration of the writes, so no table
+    recomputes them.
     """
     shared = [plan.tally.persist(), plan.monthly_lines.persist()]
     try:
