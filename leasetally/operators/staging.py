@@ -51,13 +51,25 @@ def export_dimension(inputs: BillingInputs) -> DataFrame:
     )
 
 
-def kept_sheet_rows(inputs: BillingInputs) -> DataFrame:
+def feed_exports(inputs: BillingInputs) -> DataFrame:
+    """Kept lease exports of shared feeds (client keys that have routing rules)."""
+    feeds = inputs.rules.select(F.col("feed_key").alias("client_key"))
+    return (
+        export_dimension(inputs)
+        .where(F.col("kind") == "lease")
+        .join(feeds, "client_key", "left_semi")
+    )
+
+
+def kept_sheet_rows(inputs: BillingInputs, exports: DataFrame | None = None) -> DataFrame:
     """Sheet rows of kept exports, exact repeats once, with the export's key and kind.
 
-    NA text in ``lease_status`` and ``region`` becomes null.
+    ``exports`` narrows the kept exports (default: all of them); the narrowing applies
+    before the rows are shuffled. NA text in ``lease_status`` and ``region`` becomes null.
     """
+    dim = export_dimension(inputs) if exports is None else exports
     return (
-        inputs.rows.join(bounded_broadcast(export_dimension(inputs)), "export_id")
+        inputs.rows.join(bounded_broadcast(dim), "export_id")
         .repartition("export_id", "row_no")
         .select(
             "kind",
@@ -84,12 +96,14 @@ def _routed(rows: DataFrame, inputs: BillingInputs) -> DataFrame:
     return with_targets(joined).drop("feed_rules")
 
 
-def routed_sheet_rows(inputs: BillingInputs) -> DataFrame:
+def routed_sheet_rows(inputs: BillingInputs, feeds_only: bool = False) -> DataFrame:
     """Kept sheet rows with routing: ``targets``, ``is_feed`` and ``excluded``.
 
-    Only lease rows are routed; equipment rows keep their export's key.
+    Only lease rows are routed; equipment rows keep their export's key. ``feeds_only``
+    keeps rows of shared feeds alone, dropping the others before the shuffle.
     """
-    return _routed(kept_sheet_rows(inputs), inputs)
+    exports = feed_exports(inputs) if feeds_only else None
+    return _routed(kept_sheet_rows(inputs, exports), inputs)
 
 
 def staged_rows(inputs: BillingInputs, period: date) -> DataFrame:
@@ -118,7 +132,7 @@ def stage_leases(inputs: BillingInputs, period: date) -> DataFrame:
 def double_billed_contracts(inputs: BillingInputs) -> DataFrame:
     """Feed rows that routing sends to two or more billed keys."""
     return (
-        routed_sheet_rows(inputs)
+        routed_sheet_rows(inputs, feeds_only=True)
         .where(F.col("is_feed") & (F.size("targets") >= 2))
         .select("export_id", "row_no", "contract_id", "contract_name", "targets")
     )
@@ -127,7 +141,7 @@ def double_billed_contracts(inputs: BillingInputs) -> DataFrame:
 def unrouted_contracts(inputs: BillingInputs) -> DataFrame:
     """Feed rows that match no prefix rule and that the remainder's exclusion drops."""
     return (
-        routed_sheet_rows(inputs)
+        routed_sheet_rows(inputs, feeds_only=True)
         .where(F.col("excluded"))
         .select(
             "export_id",
