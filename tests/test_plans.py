@@ -55,3 +55,15 @@ def test_staging_clusters_rows_on_the_row_key(month):
     assert len(row_shuffles) == 1 and "row_no" in row_shuffles[0]
     dedup = [line for line in text.split("\n") if "HashAggregate(keys=[" in line and "row_no" in line]
     assert len(dedup) == 2
+
+
+@pytest.mark.parametrize("name", ["double_billed_contracts", "unrouted_contracts"])
+def test_feed_checks_narrow_to_feed_exports_before_the_row_shuffle(spark, name):
+    text = _plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
+    lines = text.split("\n")
+    shuffle = "Exchange hashpartitioning(export_id"
+    row_shuffles = [i for i, line in enumerate(lines) if shuffle in line]
+    semi = [i for i, line in enumerate(lines) if "LeftSemi" in line]
+    assert len(row_shuffles) == 1 and "row_no" in lines[row_shuffles[0]]
+    # The feed filter sits in the subtree under the row shuffle (printed after it).
+    assert semi and min(semi) > row_shuffles[0]
