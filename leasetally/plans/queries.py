@@ -104,6 +104,12 @@ def client_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _plan(spark, tables_dir).client_readiness()
 
 
+def lease_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month's staged lease rows per client, status and region, with the regional,
+    domestic and rejected flags: the table every count and client check reads."""
+    return _plan(spark, tables_dir).tally
+
+
 def repeated_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contracts pasted on several rows of one export (each row is counted and billed)."""
     return counts.repeated_contracts(_plan(spark, tables_dir).staged_lease_rows)
