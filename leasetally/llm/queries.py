@@ -18,7 +18,6 @@ from leasetally.llm import (
     mixing,
     quality,
     repeated_bytes,
-
     repeated_passages,
     token_store,
     toxicity,
