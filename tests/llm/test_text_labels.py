@@ -76,7 +76,8 @@ def test_quality_measures_match_plain_counts(spark):
 
 def test_lines_that_a_host_repeats_are_removed(spark):
     menu = "Home News Sport Weather Travel Culture Science Video Audio Shop Login Help About Terms Privacy Contact Jobs Press Site Map"
-    own = lambda doc: " ".join(f"word{doc}x{i}" for i in range(60))
+    rng = random.Random(9)
+    own = lambda doc: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60))
     rows = {doc: f"{menu}\n{own(doc)}" for doc in range(40)} | {40: f"{menu}\nfew words are left of this one"}
     found = {r["doc_id"]: r for r in quality.apply_rules(documents(spark, rows), host_col="lang").collect()}
     assert all(found[doc]["kept"] and found[doc]["n_line_words"] == 20 for doc in range(40))
