@@ -17,7 +17,7 @@ NA_TEXT = ("", "N/A", "n/a", "NA", "NULL", "null", "None", "nan", "NaN", "#N/A",
 EQUIPMENT_WORD = "Equipment"
 
 # A quantity as typed: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def na_to_null(c: Column) -> Column:

@@ -90,12 +90,17 @@ def detail_rows(lines: DataFrame, prior: DataFrame, prices: DataFrame) -> DataFr
 
 
 def with_totals_row(
-    rows: DataFrame, summed: Sequence[str], by: Sequence[str] = (), zero_if_empty: bool = True
+    rows: DataFrame,
+    summed: Sequence[str],
+    by: Sequence[str] = (),
+    zero_if_empty: bool = True,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Appends one totals row (per ``by`` group) with ``is_total`` true.
 
     Summed columns keep their type; every other column is null on the totals row. With no
-    ``by`` columns a totals row exists even for empty input, as a spreadsheet total would.
+    ``by`` columns a totals row exists even for empty input, as a spreadsheet total would;
+    ``groups`` lists ``by`` values that have one even without rows.
     """
     sums = []
     for c in summed:
@@ -103,7 +108,8 @@ def with_totals_row(
         total = F.sum(c).cast(dtype)
         sums.append((zero_if_null(total, dtype) if zero_if_empty else total).alias(c))
     if by:
-        totals = rows.groupBy(*by).agg(*sums)
+        all_groups = rows if groups is None else rows.unionByName(groups, allowMissingColumns=True)
+        totals = all_groups.groupBy(*by).agg(*sums)
     else:
         totals = rows.agg(*sums)
     totals = totals.withColumn("is_total", F.lit(True))

@@ -52,7 +52,8 @@ def summary_rows(rounded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     aggs = []
     for m in MEASURES:
         if m in MEAN_MEASURES:
-            aggs.append(round_cents(F.avg(m)).alias(m))
+            # The extra places keep the mean from being rounded before it is rounded to cents.
+            aggs.append(round_cents(F.avg(F.col(m).cast("decimal(30,14)"))).alias(m))
         else:
             dtype = "bigint" if m in QUANTITY_COLUMNS else CENTS
             aggs.append(zero_if_null(F.sum(m).cast(dtype), dtype).alias(m))
@@ -67,7 +68,8 @@ def summary_rows(rounded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def summary(rounded: DataFrame, by: Sequence[str] = (), ordered: bool = True) -> DataFrame:
     """Summary rows plus a totals row that sums every measure, the means included."""
     rows = summary_rows(rounded, by)
-    out = with_totals_row(rows, MEASURES, by).select(*by, *SUMMARY_KEYS, *MEASURES, "is_total")
+    groups = rounded.select(*by).distinct() if by else None
+    out = with_totals_row(rows, MEASURES, by, groups=groups).select(*by, *SUMMARY_KEYS, *MEASURES, "is_total")
     return out.orderBy(*by, "is_total", *SUMMARY_KEYS) if ordered else out
 
 

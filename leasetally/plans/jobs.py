@@ -8,11 +8,14 @@ recomputes from the last written table.
 
 Layout under the root::
 
-    staged_leases/period=P/kind=K/client_key=C/       staged sheet rows
-    initial_analysis/period=P/                         the priced detail
-    exceptions/<name>/period=P/                        one folder per exception table
-    final_report/<customer_summary|summary|detail>/period=R/
-    invoice_upload/period=R/MMYY_invoice_upload.csv
+    staged_leases/period=P/run-N/kind=K/client=C/      staged sheet rows
+    initial_analysis/period=P/run-N/                   the priced detail
+    exceptions/<name>/period=P/run-N/                  one folder per exception table
+    final_report/<customer_summary|summary|detail>/period=R/run-N/
+    invoice_upload/period=R/run-N/MMYY_invoice_upload.csv
+
+Every run writes folders of its own; the latest finished one counts. Earlier ones stay until
+the data team removes them, so a result that is still in use never changes.
 """
 
 from __future__ import annotations
@@ -63,18 +66,24 @@ def table_dir(root: str, *parts: str) -> str:
 def write_staged(plan: MonthPlan, root: str) -> str:
     """Stages the month's exports as the whole period partition of the staged table.
 
-    Departed clients vanish on a rerun because the period folder is replaced as a whole.
+    Departed clients vanish on a rerun because the period is replaced as a whole. The key
+    is also stored in the files, since folder names cannot hold an empty one.
     Equipment rows are staged under ``kind=equipment`` and never billed. Inputs are read only.
     """
     return sinks.replace_period(
-        plan.staged, table_dir(root, STAGED_TABLE), plan.period, ("kind", "client_key")
+        plan.staged.withColumn("client", F.col("client_key")),
+        table_dir(root, STAGED_TABLE),
+        plan.period,
+        ("kind", "client"),
     )
 
 
 def read_staged(spark: SparkSession, root: str, period: date) -> DataFrame:
     """The staged rows of ``period``, with the stored extra columns."""
-    folder = sinks.period_folder(table_dir(root, STAGED_TABLE), period)
-    return spark.read.schema(STAGED_SCHEMA).parquet(folder).withColumn("period", F.lit(period))
+    folder = sinks.current_run(spark, table_dir(root, STAGED_TABLE), period)
+    return (
+        spark.read.schema(STAGED_SCHEMA).parquet(folder).drop("client").withColumn("period", F.lit(period))
+    )
 
 
 # Initial analysis ------------------------------------------------------------------------
@@ -108,7 +117,7 @@ def write_exceptions(plan: MonthPlan, root: str, names=EXCEPTION_TABLES) -> dict
 
 
 def read_exceptions(spark: SparkSession, root: str, name: str, period: date) -> DataFrame:
-    folder = sinks.period_folder(table_dir(root, EXCEPTIONS, name), period)
+    folder = sinks.current_run(spark, table_dir(root, EXCEPTIONS, name), period)
     return spark.read.parquet(folder)
 
 
@@ -132,7 +141,7 @@ def write_initial_analysis(plan: MonthPlan, root: str) -> str:
 
 
 def read_detail(spark: SparkSession, root: str, period: date) -> DataFrame:
-    folder = sinks.period_folder(table_dir(root, DETAIL_TABLE), period)
+    folder = sinks.current_run(spark, table_dir(root, DETAIL_TABLE), period)
     return spark.read.parquet(folder).select(*DETAIL_COLUMNS, "is_total")
 
 
@@ -155,7 +164,7 @@ def write_final_report(review: ReviewPlan, root: str, sheets=REPORT_SHEETS) -> d
 
 
 def read_report(spark: SparkSession, root: str, sheet: str, period: date) -> DataFrame:
-    folder = sinks.period_folder(table_dir(root, FINAL_REPORT, sheet), period)
+    folder = sinks.current_run(spark, table_dir(root, FINAL_REPORT, sheet), period)
     return spark.read.parquet(folder)
 
 
@@ -164,9 +173,13 @@ def summary_order(df: DataFrame) -> DataFrame:
 
 
 def write_invoice_upload(summary: DataFrame, period: date, root: str) -> str:
-    """Writes ``MMYY_invoice_upload.csv`` for ``period`` from its final summary."""
-    lines = invoice_lines(summary_order(summary), period).select(*UPLOAD_COLUMNS)
-    folder = sinks.period_folder(table_dir(root, UPLOAD_TABLE), period)
+    """Writes ``MMYY_invoice_upload.csv`` for ``period`` from its final summary.
+
+    One task sorts and writes the lines, so the file keeps their order.
+    """
+    in_order = summary.repartition(1).sortWithinPartitions("is_total", "customer", "invoice_description")
+    lines = invoice_lines(in_order, period).select(*UPLOAD_COLUMNS)
+    folder = sinks.run_folder(table_dir(root, UPLOAD_TABLE), period)
     return sinks.write_single_csv(
         lines, folder, f"{upload_label(period)}_invoice_upload.csv", UPLOAD_HEADER
     )

@@ -41,6 +41,7 @@ from leasetally.sources import sinks
 from leasetally.sources.tables import BillingInputs, load_inputs
 
 AS_OF_CONF = "spark.leasetally.asOf"
+AS_OF_VARIABLE = "LEASETALLY_AS_OF"
 TALLY_TABLE = "lease_tally"
 TALLY_SCHEMA = (
     "client_key string, lease_status string, region string, regional boolean, "
@@ -65,19 +66,17 @@ class BillingMonth:
         return previous_month_end(self.period)
 
 
-def resolve_month(spark: SparkSession, inputs: BillingInputs, as_of: date | None = None):
-    """The run date: ``as_of`` if given, else the ``spark.leasetally.asOf`` setting
-    (``YYYY-MM-DD``), else the latest arrival day in the export manifest.
+def resolve_month(spark: SparkSession, as_of: date | None = None) -> BillingMonth:
+    """The month of the run date: ``as_of`` if given, else the ``spark.leasetally.asOf`` setting,
+    else the environment variable ``LEASETALLY_AS_OF`` (both ``YYYY-MM-DD``).
+
+    It is never taken from the data, where one late file would change the month billed.
     """
     if as_of is None:
-        configured = spark.conf.get(AS_OF_CONF, None)
-        if configured:
-            as_of = date.fromisoformat(configured)
-    if as_of is None:
-        latest = inputs.exports.agg(F.max(F.to_date("modified")).alias("d")).first()
-        if latest is None or latest["d"] is None:
-            raise ValueError("no run date: the export manifest is empty and none was given")
-        as_of = latest["d"]
+        configured = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
+        if not configured:
+            raise ValueError(f"no run date: set {AS_OF_CONF} or {AS_OF_VARIABLE} to YYYY-MM-DD")
+        as_of = date.fromisoformat(configured)
     return BillingMonth(as_of)
 
 
@@ -106,7 +105,7 @@ class MonthPlan:
             root = output_root(spark)
         except RuntimeError:
             root = None
-        return cls(inputs, resolve_month(spark, inputs, as_of), root=root)
+        return cls(inputs, resolve_month(spark, as_of), root=root)
 
     def with_staged(self, staged: DataFrame) -> "MonthPlan":
         """The same month over an already written staged table."""

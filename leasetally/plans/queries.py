@@ -1,8 +1,8 @@
 """Named queries over a folder of input tables, one function each.
 
 Every function takes ``(spark, tables_dir)`` and returns a DataFrame. The billing month is
-taken from the ``spark.leasetally.asOf`` setting, or else from the latest arrival day of
-the export manifest (see :func:`leasetally.plans.month.resolve_month`); the reviewed
+taken from the run date in the ``spark.leasetally.asOf`` setting or the environment variable
+``LEASETALLY_AS_OF`` (see :func:`leasetally.plans.month.resolve_month`); the reviewed
 month is the one before it. Queries whose result is a stored table of the month (staged
 rows, the detail, the report tables, the exception tables, the upload) write it under the
 output root (:func:`leasetally.session.output_root`) and return what was written.
@@ -294,7 +294,7 @@ def summary_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the summary of every reviewed month, partitioned by period."""
     history = load_inputs(spark, tables_dir).history
     rounded = reports.rounded_detail(history, ["period"])
-    table = jobs.table_dir(output_root(spark), "summary_by_period")
+    table = jobs.table_dir(output_root(spark), "summary_by_period", sinks.run_scoped_name("run"))
     sinks.replace_partitions(reports.summary(rounded, ["period"], ordered=False), table, ["period"])
     return spark.read.parquet(table).select(
         "period", *reports.SUMMARY_KEYS, *reports.MEASURES, "is_total"

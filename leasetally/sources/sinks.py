@@ -3,8 +3,9 @@
 Outputs are Parquet folders partitioned by ``period``. A job replaces exactly the partition
 of the period it computes, so a rerun is idempotent and other periods are never touched:
 
-* ``replace_period`` writes one period folder with Spark's overwrite of that folder; used
-  where everything of the period must be replaced, such as staged rows of departed clients.
+* ``replace_period`` writes everything of one period into a new run folder. The latest
+  finished run is the period's content: a stopped write changes nothing, and results that
+  were read from an earlier run stay as they are.
 * ``replace_partitions`` uses dynamic partition overwrite; only partitions present in the
   data are replaced.
 
@@ -17,12 +18,12 @@ per task.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # CSV options that keep values as written: doubled quotes inside quoted values, no
 # trimming, empty text unquoted, nulls empty.
@@ -43,17 +44,37 @@ def period_folder(table_dir: str, period: date) -> str:
     return os.path.join(table_dir, f"period={period.isoformat()}")
 
 
+def run_folder(table_dir: str, period: date) -> str:
+    """A new folder of ``period`` for one run; later runs have later names."""
+    return os.path.join(period_folder(table_dir, period), run_scoped_name(f"run-{time.time_ns():020d}"))
+
+
+def current_run(spark: SparkSession, table_dir: str, period: date) -> str:
+    """The folder of the latest run of ``period`` that finished writing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = path(period_folder(table_dir, period))
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    runs = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    for run in sorted(runs, key=lambda p: p.getName(), reverse=True):
+        if fs.exists(path(run, "_SUCCESS")):
+            return run.toString()
+    raise FileNotFoundError(f"no finished run in {folder.toString()}")
+
+
 def replace_period(
     df: DataFrame, table_dir: str, period: date, partition_by: Sequence[str] = ()
 ) -> str:
-    """Writes ``df`` (without its ``period`` column) as the whole ``period`` partition."""
+    """Writes ``df`` (without its ``period`` column) as the whole content of ``period``.
+
+    Returns the folder of this run.
+    """
     body = df.drop("period") if "period" in df.columns else df
     if partition_by:
         body = body.hint("rebalance", *partition_by)
-    writer = body.write.mode("overwrite")
+    writer = body.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    target = period_folder(table_dir, period)
+    target = run_folder(table_dir, period)
     writer.parquet(target)
     return target
 
@@ -89,22 +110,17 @@ def replace_partitions(
     return table_dir
 
 
-def read_period(spark: SparkSession, table_dir: str, period: date) -> DataFrame:
-    """One period of a period-partitioned table; the filter prunes the other folders."""
-    return spark.read.parquet(table_dir).where(F.col("period") == F.lit(period))
-
-
 def write_single_csv(
     df: DataFrame, folder: str, file_name: str, header: Sequence[str] | None = None
 ) -> str:
-    """Writes ``df`` as one CSV file ``folder/file_name``; the folder is replaced.
+    """Writes ``df`` as one CSV file ``folder/file_name`` in the new folder ``folder``.
 
     For outputs bounded by design (one line per customer and invoice description), written
     by one task so that row order and a single file survive. Returns the file's path.
     """
     spark = df.sparkSession
     out = df.toDF(*header) if header else df
-    out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    out.coalesce(1).write.options(**CSV_OPTIONS).csv(folder)
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(folder)

@@ -19,6 +19,7 @@ import io
 import os
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -113,6 +114,13 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
             node.clear()
 
 
+# What damaged, cut off and password-protected workbooks raise.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, RuntimeError,
+    StopIteration, ValueError,
+)
+
+
 def _decode_file(path: str, content: bytes) -> Iterator[dict]:
     """One record per data row (``row_no`` from 1), then the file's manifest record
     (``row_no`` 0). An unreadable file's manifest record has null title and header; rows
@@ -136,7 +144,7 @@ def _decode_file(path: str, content: bytes) -> Iterator[dict]:
                     ]
                     yield {"row_no": data_row, "title": None, "header": None, "cells": cells}
             readable = True
-        except (zipfile.BadZipFile, KeyError, ET.ParseError, StopIteration, ValueError):
+        except UNREADABLE:
             readable = False
     if not readable:
         title, header = None, None

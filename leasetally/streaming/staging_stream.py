@@ -274,7 +274,7 @@ def read_stream_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _run_over_tables(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> str:
     inputs = load_inputs(spark, tables_dir)
-    period = resolve_month(spark, inputs).period
+    period = resolve_month(spark).period
     state_dir = os.path.join(output_root(spark), "streams", sinks.run_scoped_name("staging"))
     manifest = table_stream(spark, table_path(tables_dir, "lease_exports"), SCHEMAS["lease_exports"])
     rows = table_stream(spark, table_path(tables_dir, "lease_rows"), SCHEMAS["lease_rows"])

@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.leasetally.outputDir", str(out))
+        .config("spark.leasetally.asOf", "2027-01-04")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -8,6 +8,7 @@ from datetime import date
 from example_month import AS_OF, example_inputs
 from leasetally.plans import jobs
 from leasetally.plans.month import BillingMonth, MonthPlan, ReviewPlan
+from leasetally.sources import sinks
 from leasetally.sources.tables import BillingInputs
 
 
@@ -35,8 +36,9 @@ def test_staging_rerun_replaces_the_period_only(spark, tmp_path):
     assert again == [r for r in first if r["client_key"] != "stray"]
     # The other period is untouched.
     assert len(_sorted(jobs.read_staged(spark, root, april.period))) == len(first)
-    folder = os.path.join(root, jobs.STAGED_TABLE, "period=2024-02-29", "kind=lease")
-    assert not os.path.exists(os.path.join(folder, "client_key=stray"))
+    run = sinks.current_run(spark, os.path.join(root, jobs.STAGED_TABLE), march.period)
+    clients = os.listdir(os.path.join(run.removeprefix("file:"), "kind=lease"))
+    assert "client=group_a" in clients and "client=stray" not in clients
 
 
 def test_whole_month_is_idempotent(spark, tmp_path):
