@@ -77,3 +77,20 @@ def roll_forward(history: DataFrame, period: date) -> DataFrame:
             unit_price(F.coalesce(F.col("price"), F.lit(0.0))).alias("lm_price"),
         )
     )
+
+
+def history_rows(detail: DataFrame, last_row_no: int) -> DataFrame:
+    """A reviewed detail as rows of the analysis history, numbered above ``last_row_no``.
+
+    Numbers are unique but have gaps, so no task has to see all rows.
+    """
+    measures = (
+        "quantity", "price", "total", "lm_quantity", "lm_price", "lm_total",
+        "qnty_vs_lm", "price_vs_lm", "total_vs_lm",
+    )
+    return detail.select(
+        (F.monotonically_increasing_id() + F.lit(last_row_no + 1)).alias("row_no"),
+        F.date_format("date", "MM/dd/yyyy").alias("date"),
+        "customer", "lx_type", "lx_type_code", "invoice_description",
+        *[F.col(name).cast("double").alias(name) for name in measures],
+    )

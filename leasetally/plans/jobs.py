@@ -13,6 +13,7 @@ Layout under the root::
     exceptions/<name>/period=P/run-N/                  one folder per exception table
     final_report/<customer_summary|summary|detail>/period=R/run-N/
     invoice_upload/period=R/run-N/MMYY_invoice_upload.csv
+    analysis_history/period=P/run-N/                   the closed month, next month's prior
 
 Every run writes folders of its own; the latest finished one counts. Earlier ones stay until
 the data team removes them, so a result that is still in use never changes.
@@ -21,23 +22,29 @@ the data team removes them, so a result that is still in use never changes.
 from __future__ import annotations
 
 import os
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leasetally.functions import upload_label
+from leasetally.functions.periods import month_end
 from leasetally.operators.analysis import DETAIL_COLUMNS
 from leasetally.operators.invoices import UPLOAD_COLUMNS, UPLOAD_HEADER, invoice_lines
-from leasetally.plans.month import MonthPlan, ReviewPlan
+from leasetally.operators.lines import history_rows
+from leasetally.plans.month import BillingMonth, MonthPlan, ReviewPlan
 from leasetally.sources import sinks
+from leasetally.sources.csv_inputs import received_additional_items, received_customer_names
+from leasetally.sources.workbooks import ingest_workbooks
 
 STAGED_TABLE = "staged_leases"
 DETAIL_TABLE = "initial_analysis"
 EXCEPTIONS = "exceptions"
 FINAL_REPORT = "final_report"
 UPLOAD_TABLE = "invoice_upload"
+HISTORY_TABLE = "analysis_history"
 
 # Stored layout of staged rows; ``source_key`` and ``reject_reason`` serve the checks.
 STAGED_SCHEMA = T.StructType(
@@ -225,3 +232,40 @@ def monthly_billing_run(
     summary = read_report(spark, root, "summary", period)
     write_invoice_upload(summary, period, root)
     return invoice_lines(summary_order(summary), period)
+
+
+def staged_month(plan: MonthPlan, root: str) -> MonthPlan:
+    """Writes the month's staged rows and returns the month over what was written."""
+    write_staged(plan, root)
+    return plan.with_staged(read_staged(plan.inputs.history.sparkSession, root, plan.period))
+
+
+def close_month(plan: MonthPlan, root: str) -> DataFrame:
+    """Carries the period's written detail into the history and returns the whole history.
+
+    Only the period's own rows are replaced. They are written as one run, so a stop midway
+    leaves the earlier ones in force.
+    """
+    history, period = plan.inputs.history, plan.period
+    detail = read_detail(history.sparkSession, root, period)
+    last = history.agg(F.max("row_no")).first()[0] or 0
+    folder = sinks.replace_period(history_rows(detail, last), table_dir(root, HISTORY_TABLE), period)
+    closed = history.sparkSession.read.parquet(folder).withColumn("period", F.lit(period))
+    return history.where(F.col("period") != F.lit(period)).unionByName(closed)
+
+
+def next_month_from_files(plan: MonthPlan, files: DataFrame, root: str) -> DataFrame:
+    """Closes ``plan``'s month, then writes the next one's detail from its received files.
+
+    ``files`` holds workbooks and CSV lists. Prices, routing rules and regional clients stay
+    those of ``plan``. Files that cannot be read are in the written manifest.
+    """
+    exports, rows = ingest_workbooks(files, root)
+    inputs = replace(
+        plan.inputs, exports=exports, rows=rows, names=received_customer_names(files),
+        items=received_additional_items(files), history=close_month(plan, root),
+    )
+    first_day = month_end(plan.period + timedelta(days=1)) + timedelta(days=1)
+    month = staged_month(MonthPlan(inputs, BillingMonth(first_day), root=root), root)
+    write_initial_analysis(month, root)
+    return read_detail(files.sparkSession, root, month.period)

@@ -28,7 +28,8 @@ from leasetally.plans import jobs
 from leasetally.plans.month import MonthPlan, ReviewPlan, reviewed_plan
 from leasetally.session import output_root
 from leasetally.sources import sinks
-from leasetally.sources.tables import load_inputs
+from leasetally.sources.tables import load_inputs, read_table
+from leasetally.sources.workbooks import files_in_table, ingest_workbooks
 
 
 def _plan(spark: SparkSession, tables_dir: str) -> MonthPlan:
@@ -41,10 +42,7 @@ def _staged_plan(spark: SparkSession, tables_dir: str) -> MonthPlan:
     For queries that use the staged rows several times: each use reads the narrow staged
     table instead of staging the sheet rows again.
     """
-    plan = _plan(spark, tables_dir)
-    root = output_root(spark)
-    jobs.write_staged(plan, root)
-    return plan.with_staged(jobs.read_staged(spark, root, plan.period))
+    return jobs.staged_month(_plan(spark, tables_dir), output_root(spark))
 
 
 # The manifest ------------------------------------------------------------------------------
@@ -308,3 +306,34 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages, analyses, reports and writes the upload of the month, unattended."""
     return jobs.monthly_billing_run(spark, tables_dir, output_root(spark))
 
+
+
+# The next month ----------------------------------------------------------------------------
+
+
+def _received_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files_in_table(read_table(spark, tables_dir, "received_files"))
+
+
+def scan_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of the received files, with whether each could be read."""
+    return ingest_workbooks(_received_files(spark, tables_dir), output_root(spark))[0]
+
+
+def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sheet rows of all received workbooks that could be read."""
+    return ingest_workbooks(_received_files(spark, tables_dir), output_root(spark))[1]
+
+
+def close_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysis history with the month's detail, taken as reviewed, in it."""
+    plan, root = _staged_plan(spark, tables_dir), output_root(spark)
+    jobs.write_initial_analysis(plan, root)
+    return jobs.close_month(plan, root)
+
+
+def monthly_run_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closes the month and writes the next one's detail from the files received for it."""
+    plan, root = _staged_plan(spark, tables_dir), output_root(spark)
+    jobs.write_initial_analysis(plan, root)
+    return detail_order(jobs.next_month_from_files(plan, _received_files(spark, tables_dir), root))

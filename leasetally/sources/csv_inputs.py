@@ -12,6 +12,11 @@ a file always has a greater number. Only the order matters (the last line of a k
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +70,41 @@ def read_price_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
         "price", F.col("price").try_cast("double")
     )
     return _with_line_no(priced).withColumnRenamed("line_no", "row_no")
+
+
+_LINES_OF_A_FILE = 1 << 32
+
+
+def _list_lines(files: DataFrame, name: str, columns: tuple[str, ...], headers: tuple[str, ...] = ()) -> DataFrame:
+    """``line_no`` and text ``columns`` of every file called ``name``.
+
+    ``files`` holds ``export_id, path, content``. Lines are numbered by file id, then by their
+    place in the file. Columns are bound by ``headers``, or by position without them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(*(batch.column(i).to_pylist() for i in range(2))):
+                text = io.StringIO((content or b"").decode("utf-8-sig", "replace"), newline="")
+                lines = [line for line in csv.reader(text) if line]
+                at = list(range(len(columns)))
+                if headers:
+                    first = lines.pop(0) if lines else []
+                    at = [first.index(h) if h in first else len(first) for h in headers]
+                yield pa.record_batch(
+                    [pa.array([file_id * _LINES_OF_A_FILE + n for n in range(len(lines))], pa.int64()),
+                     *(pa.array([(line[i] or None) if i < len(line) else None for line in lines], pa.string()) for i in at)],
+                    ["line_no", *columns])
+
+    named = files.where(F.substring_index("path", "/", -1) == name).select("export_id", "content")
+    return named.mapInArrow(run, ", ".join(["line_no bigint", *(f"{c} string" for c in columns)]))
+
+
+def received_customer_names(files: DataFrame) -> DataFrame:
+    """``line_no, client_key, customer`` of all received ``customer_names.csv``."""
+    return _list_lines(files, "customer_names.csv", ("client_key", "customer"))
+
+
+def received_additional_items(files: DataFrame) -> DataFrame:
+    """``line_no`` and the charges' text columns of all received ``additional_invoice_items.csv``."""
+    return _list_lines(files, "additional_invoice_items.csv", tuple(ITEM_HEADERS.values()), tuple(ITEM_HEADERS))

@@ -39,6 +39,7 @@ SCHEMAS = {
         "prefixes array<string>, exclude_name_prefixes array<string>"
     ),
     "regional_clients": "client_key string, domestic_regions array<string>",
+    "received_files": "file_id bigint, path string, modified timestamp_ntz, content binary",
 }
 
 

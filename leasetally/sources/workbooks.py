@@ -1,7 +1,7 @@
 """Ingest of client export workbooks (``.xlsx``) into the manifest and sheet-row tables.
 
-``scan_exports`` lists a folder with Spark's ``binaryFile`` source. ``decode_exports`` reads
-each workbook on an executor inside ``mapInArrow``: a workbook is a zip of XML parts, read
+Files come from a folder (Spark's ``binaryFile`` source) or from a table that holds their
+content. ``decode_exports`` reads each workbook on an executor inside ``mapInArrow``: a workbook is a zip of XML parts, read
 here with the standard library. Only what the exports need is decoded: the first sheet,
 shared and inline strings, numbers, booleans, cached formula values and sparse cells.
 
@@ -22,11 +22,16 @@ import zipfile
 import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasetally.functions.text import na_to_null
+from leasetally.sources.sinks import run_scoped_name
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -36,18 +41,26 @@ TITLE_ROW = 1
 HEADER_ROW = 2
 BATCH_ROWS = 4096
 
-# Sheet columns that billing reads, by header text, and their table column names.
-BILLING_COLUMNS = {
-    "Contract ID": "contract_id",
-    "Contract Name": "contract_name",
-    "Lease Status": "lease_status",
-    "Region": "region",
+# Sheet columns by header text: their table column names and types.
+SHEET_COLUMNS = {
+    "Contract ID": ("contract_id", "string"),
+    "Contract Name": ("contract_name", "string"),
+    "Lease Status": ("lease_status", "string"),
+    "Region": ("region", "string"),
+    "Property Address": ("property_address", "string"),
+    "Commencement Date": ("commencement_date", "date"),
+    "Expiration Date": ("expiration_date", "date"),
+    "Rentable SF": ("rentable_sf", "double"),
+    "Landlord": ("landlord", "string"),
+    "Monthly Rent": ("monthly_rent", "double"),
 }
-
+MANIFEST_COLUMNS = ("export_id", "path", "modified", "title", "header", "size_bytes", "status")
 DECODED_SCHEMA = (
-    "path string, modified timestamp_ntz, size_bytes bigint, row_no bigint, title string, "
-    "header array<string>, cells map<string,string>"
+    "export_id bigint, path string, modified timestamp_ntz, size_bytes bigint, row_no bigint, "
+    "status string, title string, header array<string>, "
+    + ", ".join(f"{name} {kind}" for name, kind in SHEET_COLUMNS.values())
 )
+_DAY_ZERO = date(1899, 12, 30)
 
 
 def _column_index(letters: str) -> int:
@@ -58,7 +71,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Plain text or joined runs of different format, without reading aids for its characters."""
+    runs = (*node.findall(f"{_MAIN}t"), *node.findall(f"{_MAIN}r/{_MAIN}t"))
+    return "".join(t.text or "" for t in runs)
 
 
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
@@ -81,85 +96,116 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     raise KeyError(rel_id)
 
 
-def _cell_value(cell, shared: list[str]) -> str | None:
+def _cell_value(cell, shared: list[str]) -> str | Decimal | None:
+    """Text, or a number; a formula's stored result. Null for an empty cell."""
     kind = cell.attrib.get("t", "n")
     if kind == "inlineStr":
         node = cell.find(f"{_MAIN}is")
-        return None if node is None else _text(node)
+        return None if node is None else _text(node) or None
     value = cell.find(f"{_MAIN}v")
     if value is None or value.text is None:
         return None
     if kind == "s":
-        return shared[int(value.text)]
+        return shared[int(value.text)] or None
     if kind == "b":
         return "TRUE" if value.text == "1" else "FALSE"
-    return value.text
+    return Decimal(value.text) if kind == "n" else value.text
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """``(sheet row number, values by column)`` for every non-empty row of the first sheet."""
+def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | Decimal | None]]]:
+    """``(sheet row number, values by column)`` for every row of the first sheet.
+
+    All checksums are verified first, so a damaged workbook raises before it yields rows.
+    """
     book = zipfile.ZipFile(io.BytesIO(content))
-    shared = _shared_strings(book)
+    if damaged := book.testzip():
+        raise zipfile.BadZipFile(damaged)
+    shared, number = _shared_strings(book), 0
     with book.open(_first_sheet_path(book)) as sheet:
         for _, node in ET.iterparse(sheet, events=("end",)):
             if node.tag != f"{_MAIN}row":
                 continue
-            values: list[str | None] = []
-            for position, cell in enumerate(node.iter(f"{_MAIN}c")):
+            values: list[str | Decimal | None] = []
+            for cell in node.iter(f"{_MAIN}c"):
                 match = _CELL_REF.match(cell.attrib.get("r", ""))
-                column = _column_index(match.group(1)) if match else position
+                column = _column_index(match.group(1)) if match else len(values)
                 values.extend([None] * (column + 1 - len(values)))
                 values[column] = _cell_value(cell, shared)
-            yield int(node.attrib.get("r", 0)), values
+            number = int(node.attrib.get("r", number + 1))
+            yield number, values
             node.clear()
 
 
 # What damaged, cut off and password-protected workbooks raise.
 UNREADABLE = (
     zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, RuntimeError,
-    StopIteration, ValueError,
+    StopIteration, ValueError, ArithmeticError,
 )
 
 
-def _decode_file(path: str, content: bytes) -> Iterator[dict]:
-    """One record per data row (``row_no`` from 1), then the file's manifest record
-    (``row_no`` 0). An unreadable file's manifest record has null title and header; rows
-    read before the fault stay orphaned, because an export without a title is never staged.
-    """
-    title, header, names, data_row, readable = None, None, None, 0, False
-    if path.lower().endswith(".xlsx") and content:
-        try:
-            for number, values in sheet_rows(content):
-                if number == TITLE_ROW:
-                    title = values[0] if values else None
-                elif number == HEADER_ROW:
-                    names = values
-                    header = [v for v in values if v is not None]
-                elif number > HEADER_ROW and names is not None:
-                    data_row += 1
-                    cells = [
-                        (name, value)
-                        for name, value in zip(names, values)
-                        if name is not None and value is not None
-                    ]
-                    yield {"row_no": data_row, "title": None, "header": None, "cells": cells}
-            readable = True
-        except UNREADABLE:
-            readable = False
-    if not readable:
-        title, header = None, None
-    yield {"row_no": 0, "title": title, "header": header, "cells": None}
+def _as_text(value: str | Decimal | None) -> str | None:
+    """A cell as text; whole numbers give their digits."""
+    if isinstance(value, Decimal):
+        return str(int(value)) if value == value.to_integral_value() else str(float(value))
+    return value
+
+
+def _typed(value: str | Decimal | None, kind: str):
+    """A cell as a table value; null where text stands in place of a number or date."""
+    if kind == "string":
+        return _as_text(value)
+    if not isinstance(value, Decimal):
+        return None
+    if kind == "double":
+        return float(value)
+    try:
+        return _DAY_ZERO + timedelta(days=int(value))
+    except OverflowError:
+        return None
+
+
+def _filled(values: list) -> list[str | None]:
+    """Header texts up to the last filled cell."""
+    last = max((i for i, v in enumerate(values) if v is not None), default=-1)
+    return [_as_text(v) for v in values[: last + 1]]
 
 
+def _decode_file(path: str, content: bytes) -> Iterator[dict]:
+    """One record per data row, then the file's manifest record (``row_no`` 0)."""
+    name = path.rsplit("/", 1)[-1]
+    if not name.endswith(".xlsx") or name.startswith("~$"):
+        yield {"row_no": 0, "status": "ignored"}
+        return
+    title, header, columns = None, [], []
+    try:
+        for number, values in sheet_rows(content):
+            if number == TITLE_ROW:
+                title = _as_text(values[0]) if values else None
+            elif number == HEADER_ROW:
+                header = _filled(values)
+                columns = [(header.index(h), *c) for h, c in SHEET_COLUMNS.items() if h in header]
+            elif any(v is not None for v in values):
+                yield {"row_no": number} | {
+                    column: _typed(values[at], kind) for at, column, kind in columns if at < len(values)
+                }
+    except UNREADABLE:
+        yield {"row_no": 0, "status": "unreadable"}
+    else:
+        yield {"row_no": 0, "status": "read", "title": title, "header": header}
+
+
+_ARROW_TYPES = {"string": pa.string(), "date": pa.date32(), "double": pa.float64()}
 _DECODED_ARROW = pa.schema(
     [
+        ("export_id", pa.int64()),
         ("path", pa.string()),
         ("modified", pa.timestamp("us")),
         ("size_bytes", pa.int64()),
         ("row_no", pa.int64()),
+        ("status", pa.string()),
         ("title", pa.string()),
         ("header", pa.list_(pa.string())),
-        ("cells", pa.map_(pa.string(), pa.string())),
+        *((name, _ARROW_TYPES[kind]) for name, kind in SHEET_COLUMNS.values()),
     ]
 )
 
@@ -167,16 +213,11 @@ _DECODED_ARROW = pa.schema(
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     buffer: list[dict] = []
     for batch in batches:
-        files = zip(
-            batch.column("path").to_pylist(),
-            batch.column("modified").to_pylist(),
-            batch.column("size_bytes").to_pylist(),
-            batch.column("content").to_pylist(),
-        )
-        for path, modified, size, content in files:
-            for record in _decode_file(path, content):
-                record.update(path=path, modified=modified, size_bytes=size)
-                buffer.append(record)
+        for i in range(batch.num_rows):
+            file = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            content = file.pop("content")
+            for record in _decode_file(file["path"], content or b""):
+                buffer.append(file | record)
                 if len(buffer) >= BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(buffer, schema=_DECODED_ARROW)
                     buffer = []
@@ -184,73 +225,69 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(buffer, schema=_DECODED_ARROW)
 
 
-def scan_exports(spark: SparkSession, folder: str, with_content: bool = False) -> DataFrame:
-    """Every file in ``folder`` (recursively): ``path, modified, size_bytes[, content]``.
+def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in ``folder`` (recursively): ``export_id, path, modified, size_bytes, content``.
 
-    Without ``content`` only the listing is read. Spark's file listing hides names that
-    start with ``_`` or ``.``; editor lock files (``~$``) are listed and later ignored.
+    The id is a hash of the path. Spark's file listing hides names that start with ``_`` or
+    ``.``; editor lock files (``~$``) are listed and later ignored.
     """
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    )
-    cols = [
-        F.col("path"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(
+        F.xxhash64("path").alias("export_id"),
+        "path",
         F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
         F.col("length").alias("size_bytes"),
-    ]
-    if with_content:
-        cols.append(F.col("content"))
-    return files.select(*cols)
+        "content",
+    )
 
 
-def export_id(path_col):
-    """A stable id per file path."""
-    return F.xxhash64(path_col)
+def files_in_table(received: DataFrame) -> DataFrame:
+    """The same columns from a table of files ``(file_id, path, modified, content)``."""
+    return received.select(
+        F.col("file_id").alias("export_id"),
+        "path",
+        F.col("modified").cast("timestamp_ntz").alias("modified"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        "content",
+    )
 
 
-def decode_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded records of every file: ``row_no`` 0 is the file's manifest record."""
-    files = scan_exports(spark, folder, with_content=True)
-    return files.mapInArrow(_decode_batches, DECODED_SCHEMA)
+def decode_exports(files: DataFrame) -> DataFrame:
+    """Decoded records of every file: ``row_no`` 0 is the file's manifest record.
+
+    Files are spread over the tasks by their id, since decoding one multiplies its size.
+    """
+    return files.repartition("export_id").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def manifest_and_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits decoded records into the manifest and sheet-row tables.
 
-    NA text in a cell is kept as written; staging turns it into null where billing needs.
+    The manifest's ``status`` is ``ignored``, ``unreadable`` or ``read``; only files read to
+    their end have rows. Missing markers in text cells are null.
     """
-    manifest = (
-        decoded.where(F.col("row_no") == 0)
-        .select(
-            export_id(F.col("path")).alias("export_id"),
-            "path",
-            "modified",
-            "title",
-            "header",
-            "size_bytes",
-        )
-    )
-    cell = F.col("cells")
-    rows = decoded.where(F.col("row_no") > 0).select(
-        export_id(F.col("path")).alias("export_id"),
-        "row_no",
-        *[F.element_at(cell, header).alias(name) for header, name in BILLING_COLUMNS.items()],
-        cell.alias("cells"),
-    )
-    return manifest, rows
+    manifest = decoded.where("row_no = 0").select(*MANIFEST_COLUMNS)
+    columns = [
+        na_to_null(F.col(name)).alias(name) if kind == "string" else F.col(name)
+        for name, kind in SHEET_COLUMNS.values()
+    ]
+    read = manifest.where("status = 'read'").select("export_id")
+    rows = decoded.where("row_no > 0").join(read, "export_id", "left_semi")
+    return manifest, rows.select("export_id", "row_no", *columns)
+
 
+def ingest_workbooks(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decodes every export once and writes ``lease_exports`` and ``lease_rows`` tables.
 
-def ingest_workbooks(spark: SparkSession, folder: str, out_dir: str) -> tuple[str, str]:
-    """Decodes every export under ``folder`` once and writes ``lease_exports`` and
-    ``lease_rows`` tables under ``out_dir`` (replacing them). Inputs are only read.
+    They go into a new folder of ``out_dir``; returns reads of them. Inputs are only read.
     """
-    decoded_dir = os.path.join(out_dir, "decoded_exports")
-    decode_exports(spark, folder).write.mode("overwrite").parquet(decoded_dir)
-    decoded = spark.read.parquet(decoded_dir)
-    manifest, rows = manifest_and_rows(decoded)
-    exports_path = os.path.join(out_dir, "lease_exports.parquet")
-    rows_path = os.path.join(out_dir, "lease_rows.parquet")
-    manifest.write.mode("overwrite").parquet(exports_path)
-    rows.write.mode("overwrite").parquet(rows_path)
-    return exports_path, rows_path
+    spark = files.sparkSession
+    folder = os.path.join(out_dir, run_scoped_name("received"))
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, f"{name}.parquet")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
+    manifest, rows = manifest_and_rows(written(decode_exports(files), "decoded_exports"))
+    return written(manifest, "lease_exports"), written(rows, "lease_rows")

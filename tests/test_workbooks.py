@@ -13,7 +13,12 @@ from xml.sax.saxutils import escape
 from leasetally.operators import exports as export_ops
 from leasetally.operators import staging
 from leasetally.sources.tables import BillingInputs
-from leasetally.sources.workbooks import decode_exports, ingest_workbooks, manifest_and_rows
+from leasetally.sources.workbooks import (
+    decode_exports,
+    files_in_folder,
+    ingest_workbooks,
+    manifest_and_rows,
+)
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -101,9 +106,11 @@ def _make_inbox(folder: str) -> None:
 def test_decode_and_manifest(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     _make_inbox(inbox)
-    manifest, rows = manifest_and_rows(decode_exports(spark, inbox))
+    manifest, rows = manifest_and_rows(decode_exports(files_in_folder(spark, inbox)))
     by_name = {os.path.basename(r["path"]): r for r in manifest.collect()}
     assert set(by_name) == {"a.xlsx", "b.xlsx", "c.xlsx", "d.xlsx", "~$a.xlsx", "broken.xlsx", "notes.csv"}
+    assert {n: r["status"] for n, r in by_name.items() if r["status"] != "read"} == {
+        "~$a.xlsx": "ignored", "notes.csv": "ignored", "broken.xlsx": "unreadable"}
     assert by_name["a.xlsx"]["title"] == "Lease Count Report acme.xlsx"
     assert by_name["a.xlsx"]["header"] == HEADER
     assert by_name["c.xlsx"]["header"] == ["Contract ID", "Contract Name", "Status"]
@@ -113,20 +120,19 @@ def test_decode_and_manifest(spark, tmp_path):
         (os.path.basename(p), r["row_no"]): r
         for p, r in ((r["path"], r) for r in rows.join(manifest, "export_id").collect())
     }
-    assert got[("a.xlsx", 1)]["contract_id"] == "00017"
-    assert got[("a.xlsx", 1)]["cells"]["Landlord"] == "Holder & Co"
-    assert got[("a.xlsx", 2)]["lease_status"] is None
-    assert got[("a.xlsx", 3)]["contract_name"] is None
-    assert got[("b.xlsx", 1)]["contract_name"] == "Unit"
-    assert got[("c.xlsx", 1)]["contract_id"] == "5" and got[("c.xlsx", 1)]["lease_status"] is None
+    assert got[("a.xlsx", 3)]["contract_id"] == "00017"
+    assert got[("a.xlsx", 3)]["landlord"] == "Holder & Co"
+    assert got[("a.xlsx", 4)]["lease_status"] is None
+    assert got[("a.xlsx", 5)]["contract_name"] is None
+    assert got[("b.xlsx", 3)]["contract_name"] == "Unit"
+    assert got[("c.xlsx", 3)]["contract_id"] == "5" and got[("c.xlsx", 3)]["lease_status"] is None
     assert not [k for k in got if k[0] == "d.xlsx"]
 
 
 def test_ingested_tables_stage(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     _make_inbox(inbox)
-    exports_path, rows_path = ingest_workbooks(spark, inbox, str(tmp_path / "tables"))
-    manifest = spark.read.parquet(exports_path)
+    manifest, rows = ingest_workbooks(files_in_folder(spark, inbox), str(tmp_path / "tables"))
     counted = export_ops.count_lease_exports(manifest).first()
     assert (counted["lease_files"], counted["equipment_files"], counted["ignored_files"]) == (3, 1, 3)
     regional = spark.createDataFrame([], "client_key string, domestic_regions array<string>")
@@ -136,16 +142,16 @@ def test_ingested_tables_stage(spark, tmp_path):
     )
     inputs = BillingInputs(
         exports=manifest.select("export_id", "path", "modified", "title", "header"),
-        rows=spark.read.parquet(rows_path).drop("cells"),
+        rows=rows,
         names=None, items=None, prices=None, history=None, rules=rules, regional=regional,
     )
     staged = staging.staged_rows(inputs, date(2026, 12, 31)).collect()
     assert sorted((r["kind"], r["client_key"], r["row_no"]) for r in staged) == [
-        ("equipment", "acme", 1),
-        ("lease", "acme", 1),
-        ("lease", "acme", 2),
+        ("equipment", "acme", 3),
         ("lease", "acme", 3),
-        ("lease", "beta", 1),
+        ("lease", "acme", 4),
+        ("lease", "acme", 5),
+        ("lease", "beta", 3),
     ]
     reasons = {r["client_key"]: r["reason"] for r in export_ops.incomplete_exports(inputs.exports, regional).collect()}
     assert reasons == {"beta": "missing Lease Status"}
