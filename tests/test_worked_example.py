@@ -143,7 +143,7 @@ UPLOAD = """External ID,Date,Customer,Invoice_Description,Memo,Quantity,Price
 
 def test_upload_file_bytes(review, tmp_path):
     path = jobs.write_invoice_upload(review.summary(ordered=False), PERIOD, str(tmp_path))
-    assert path.endswith("period=2024-02-29/0224_invoice_upload.csv")
+    assert "/period=2024-02-29/run-" in path and path.endswith("/0224_invoice_upload.csv")
     with open(path.removeprefix("file:"), encoding="utf-8") as f:
         assert f.read() == UPLOAD
 
