@@ -66,8 +66,9 @@ def text_measures(docs: DataFrame, host_col: str) -> DataFrame:
         return F.struct(F.size(words).cast("bigint").alias("n_words"), _repeated_words(words).cast("bigint").alias("n_repeat_words"))
 
     def line_measures(lines: Column) -> Column:
+        # A line of digits and punctuation only is compared as it is: nothing else is left of it.
         normal = F.transform(lines, lambda x: F.struct(
-            F.xxhash64(F.lower(F.trim(F.regexp_replace(x, r"[\s\p{Punct}\d]+", " ")))).alias("line"),
+            F.xxhash64(F.when(x.rlike(r"[^\s\p{Punct}\d]"), F.lower(F.trim(F.regexp_replace(x, r"[\s\p{Punct}\d]+", " ")))).otherwise(x)).alias("line"),
             F.size(words_of(x)).alias("words")))
         return F.struct((F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"), normal.alias("lines"))
 
@@ -84,12 +85,12 @@ def text_measures(docs: DataFrame, host_col: str) -> DataFrame:
     return found.select("doc_id", "host", "content", "w.n_words", "word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.lines")
 
 
-def apply_rules(docs: DataFrame, host_col: str = "source", max_share: float = 0.2, min_texts: int = 20,
-                min_words: int = 20, max_repeated: float = 0.3, min_left: float = 0.3) -> DataFrame:
+def apply_rules(docs: DataFrame, host_col: str = "source", max_texts: int = 20, min_words: int = 20,
+                max_repeated: float = 0.3, min_left: float = 0.3) -> DataFrame:
     """Measures and verdict of every whole text, one row per input row.
 
     Lines are compared without case, digits and punctuation. A line is removed if more than
-    ``max_share`` of its host's distinct texts have it, ``min_texts`` at least; whole copies
+    ``max_texts`` distinct texts of its host have it, however large the host; whole copies
     count as one text. ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeated`` of them in repeated windows. ``kept``: not failed, and at least
     ``min_words`` words and the share ``min_left`` of them remain after removing lines. A
@@ -100,10 +101,9 @@ def apply_rules(docs: DataFrame, host_col: str = "source", max_share: float = 0.
     host = F.xxhash64("host", F.isnull("host"))
     texts = scratch.write(texts.withColumn("host", host).withColumn("row", F.monotonically_increasing_id()), "texts")
     lines = texts.select("row", "host", "content", F.explode("lines").alias("l")).select("row", "host", "content", "l.*")
-    sizes = texts.groupBy("host").agg(F.count_distinct("content").alias("texts"))
     shared = scratch.write(
-        lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > min_texts)
-        .join(sizes, "host").where(F.col("n") > max_share * F.col("texts")).select("host", "line"), "shared")
+        lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > max_texts)
+        .select("host", "line"), "shared")
     removed = lines.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_line_words"))
     left = F.col("n_words") - F.coalesce("n_line_words", F.lit(0))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))

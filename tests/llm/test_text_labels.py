@@ -84,6 +84,16 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert not found[40]["kept"] and not found[40]["base_failed"]
 
 
+def test_a_line_in_a_small_share_of_a_large_host_is_removed(spark):
+    line = "all rights reserved by the publisher of this page"
+    rng = random.Random(10)
+    own = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(30))
+    rows = {doc: f"{own()}\n{line}" if doc < 21 else f"{own()}\n{doc} {doc + 1}" for doc in range(400)}
+    rows |= {doc: f"{own()}\nonly twenty texts have this line" for doc in range(400, 420)}
+    found = {r["doc_id"]: r["n_line_words"] for r in quality.apply_rules(documents(spark, rows), host_col="lang").collect()}
+    assert found == {doc: 9 if doc < 21 else 0 for doc in rows}
+
+
 @pytest.mark.parametrize("least_rate", [0.0, 1.0])
 def test_mixing_meets_the_target_shares(spark, least_rate):
     rng = random.Random(5)
