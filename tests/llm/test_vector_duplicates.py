@@ -32,6 +32,26 @@ def test_links_and_groups_match_all_pairs(spark):
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i in range(2000, 2006))
 
 
+def test_a_small_tight_group_in_a_large_table_keeps_its_links(spark):
+    rng = np.random.default_rng(3)
+    lone, centre = rng.normal(size=(6000, 32)), rng.normal(size=32)
+    group = centre + rng.normal(size=(80, 32)) * 0.05
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([lone, group]))]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    found = {r["vec_id"]: r for r in vector_duplicates.near_duplicates(table, cluster_rows=20).collect()}
+    assert all((found[i]["n_links"], found[i]["component_id"]) == (79, 6000) for i in range(6000, 6080))
+    assert all(found[i]["n_links"] == 0 for i in range(6000))
+
+
+def test_large_clusters_are_compared_in_blocks(spark):
+    rng = np.random.default_rng(4)
+    vectors = (rng.normal(size=16) + rng.normal(size=(500, 16)) * 0.1).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in vector_duplicates.near_duplicates(table, cluster_rows=50, min_recall=1.0).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    assert found == dict(enumerate((unit @ unit.T >= 0.98).sum(1) - 1))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     none = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert vector_duplicates.near_duplicates(none).count() == 0
