@@ -15,6 +15,7 @@ from leasetally.llm import (
     byte_pairs,
     fingerprints,
     licenses,
+    merkle,
     mixing,
     quality,
     repeated_bytes,
@@ -120,3 +121,18 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings within each label."""
     return vector_duplicates.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place under the collection's root digest, and whether its text still leads there.
+
+    To show that proofs find changes, the texts of half the documents are checked without
+    their line breaks.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    found = merkle.manifest(docs, merkle.leaf_digest(*row, F.col("text")), carry={"seen": merkle.leaf_digest(*row, changed)})
+    return found.withColumn("folded_root", merkle.folded(F.col("seen"), F.col("proof"))).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_digests(F.col("proof")).cast("binary"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
