@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leasetally.llm import (
     byte_pairs,
+    contamination,
     fingerprints,
     licenses,
     merkle,
@@ -136,3 +137,12 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("folded_root", merkle.folded(F.col("seen"), F.col("proof"))).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_digests(F.col("proof")).cast("binary"), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items too, and in which."""
+    found = contamination.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
