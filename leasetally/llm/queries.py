@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leasetally.llm import (
     byte_pairs,
+    collocations,
     contamination,
     fingerprints,
     licenses,
@@ -146,3 +147,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two and three words that are most typical of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), min_count=10, top=2000)
