@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ _BLOCK_WORDS = 1_000_000  # counted together before the shuffle; word numbers th
 _BREAK = b"\xff"  # no byte of UTF-8; stands for the end of a piece
 # ASCII letters lower-cased; characters that end a piece become a break.
 _BYTES = bytes(c + 32 if 65 <= c <= 90 else 255 if chr(c) in ".,;:!?\n\v\f\r" else c for c in range(256))
+_FILTER_BITS = 27
 _SPREAD = 16  # streams over which the phrases of one first (or last) word are dealt
 
 
@@ -31,6 +33,13 @@ def pieces_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_BYTES).replace(_BREAK, b" \xff ").split()
 
 
+def _pair_slots(words: np.ndarray) -> np.ndarray:
+    """The bit of the filter of frequent pairs for each two neighbours among hashed words."""
+    mixed = words[:-1] * np.uint64(0x9E3779B97F4A7C15) + (words[1:] ^ (words[1:] >> np.uint64(29)))
+    mixed ^= mixed >> np.uint64(32)
+    return mixed * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - _FILTER_BITS)
+
+
 class _Block:
     """Word numbers of some texts by language, to be counted together."""
 
@@ -46,30 +55,47 @@ class _Block:
         self.texts.setdefault(lang, []).append((np.array([*found, 0], np.int64), np.arange(len(found) + 1) < own))
         self.size += len(words)
 
-    def counts(self) -> Iterator[pa.RecordBatch]:
+    def counts(self, pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        """Words and pairs, or, given the filter of frequent ``pairs``, the threes made of those."""
         words = pa.array(list(self.numbers)[1:] or [b""], pa.binary()).cast(pa.string())
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))
         for lang, texts in self.texts.items():
             run, own = map(np.concatenate, zip(*texts))
             whole = own & (run > 0)
-            yield self._batch(lang, pa.array([""]), np.array([whole.sum()]))
-            key = run
-            for size in (1, 2, 3):
-                if size > 1:
-                    whole = whole[:-1] & (run[size - 1 :] > 0)
-                    key = key[:-1] << 21 | run[size - 1 :]
-                found, count = np.unique(key[whole], return_counts=True)
-                for start in range(0, len(found), 100_000):
-                    part = found[start : start + 100_000]
-                    each = [words.take(pa.array((part >> 21 * i & 0x1FFFFF) - 1)) for i in reversed(range(size))]
-                    yield self._batch(lang, pc.binary_join_element_wise(*each, " "), count[start : start + 100_000])
+            slots = _pair_slots(hashes[run]).astype(np.int64)
+            two = run[:-1] << 21 | run[1:]
+            is_pair = whole[:-1] & (run[1:] > 0)
+            if pairs is None:
+                yield self._batch(lang, pa.array([""]), np.array([whole.sum()]))
+                yield from self._phrases(lang, words, run[whole], 1)
+                yield from self._phrases(lang, words, two[is_pair], 2, slots[is_pair])
+            else:
+                frequent = pairs[slots >> 3] >> (slots & 7) & 1 > 0
+                yield from self._phrases(
+                    lang, words, (two[:-1] << 21 | run[2:])[is_pair[:-1] & (run[2:] > 0) & frequent[:-1] & frequent[1:]], 3)
+
+    def _phrases(self, lang: str, words: pa.Array, keys: np.ndarray, size: int, slots: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        """Counts ``keys``, which hold the numbers of ``size`` words in 21 bits each."""
+        if slots is None:
+            found, count = np.unique(keys, return_counts=True)
+        else:
+            found, first, count = np.unique(keys, return_index=True, return_counts=True)
+            slots = slots[first]
+        for start in range(0, len(found), 100_000):
+            some = slice(start, start + 100_000)
+            each = [words.take(pa.array((found[some] >> 21 * i & 0x1FFFFF) - 1)) for i in reversed(range(size))]
+            yield self._batch(lang, pc.binary_join_element_wise(*each, " "), count[some], None if slots is None else slots[some])
 
     @staticmethod
-    def _batch(lang: str, phrases: pa.Array, count: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([lang] * len(phrases)), phrases, pa.array(count, pa.int64())], ["lang", "phrase", "f"])
+    def _batch(lang: str, phrases: pa.Array, count: np.ndarray, slots: np.ndarray | None = None) -> pa.RecordBatch:
+        n = len(phrases)
+        return pa.record_batch([
+            pa.array([lang]).take(pa.array(np.zeros(n, np.int64))), phrases, pa.array(count, pa.int64()),
+            pa.nulls(n, pa.int64()) if slots is None else pa.array(slots)], ["lang", "phrase", "f", "slot"])
 
 
-def phrase_counts(texts: DataFrame) -> DataFrame:
-    """``(lang, phrase, f)`` for every run of one to three words; the empty phrase counts all words."""
+def _counts(texts: DataFrame, pairs: np.ndarray | None = None) -> DataFrame:
+    """``(lang, phrase, f, slot)`` over all texts; see :meth:`_Block.counts`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block()
@@ -79,12 +105,35 @@ def phrase_counts(texts: DataFrame) -> DataFrame:
                 for start in range(0, len(words), _BLOCK_WORDS):
                     block.add(lang, words[start : start + _BLOCK_WORDS + 2], _BLOCK_WORDS)
                     if block.size >= _BLOCK_WORDS:
-                        yield from block.counts()
+                        yield from block.counts(pairs)
                         block = _Block()
-        yield from block.counts()
+        yield from block.counts(pairs)
+
+    counts = texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, f bigint, slot bigint")
+    # The blocks are counted already: merging them before the shuffle too would save little.
+    return counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f"), F.first("slot").alias("slot"))
+
 
-    counts = texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, f bigint")
-    return counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+def frequent_phrases(texts: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
+    """``(lang, phrase, f)`` for the runs of one to three words that occur ``min_count`` times.
+
+    The empty phrase counts all words of its language. A phrase is frequent only if its parts
+    are, so threes are counted where both pairs in them may be. That is read from a filter
+    with a bit for each frequent pair; it has 16 MB however many there are, and where pairs
+    share a bit, a few more threes are counted in vain.
+    """
+    often = (F.col("f") >= min_count) | (F.col("phrase") == "")
+    short = scratch.write(_counts(texts).where(often), "short")
+    slot = F.col("slot") + 1  # Spark's bitmaps, and their parts, count from 1
+    bits = (
+        short.where("slot is not null").groupBy(F.bitmap_bucket_number(slot).alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    )
+    pairs = np.zeros(1 << _FILTER_BITS >> 3, np.uint8)
+    for part, some in bits.collect():
+        pairs[(part - 1) * len(some) : part * len(some)] = np.frombuffer(some, np.uint8)
+    long = scratch.write(_counts(texts, pairs).where(often), "long")
+    return short.unionByName(long).drop("slot")
 
 
 def _along(counts: DataFrame, words: Column, of_first: str, of_pair: str, longer: str) -> DataFrame:
@@ -126,8 +175,7 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, covered_
     """
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    # A phrase has at least min_count occurrences only if all its parts have.
-    frequent = scratch.write(phrase_counts(texts).where((F.col("f") >= min_count) | (F.col("phrase") == "")), "counts")
+    frequent = frequent_phrases(texts, min_count, scratch)
     counts = frequent.where("phrase <> ''").withColumn("words", F.split("phrase", " "))
     words = F.col("words")
     forward = _along(counts, words, "first", "first_pair", "onward")
