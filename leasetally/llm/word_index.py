@@ -23,7 +23,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.int64)
     for i in range(depth):
         key <<= bits
-        key[: n - i] |= symbols[i:]
+        key[: max(n - i, 0)] |= symbols[i:]
     order = np.argsort(key)
     rank = np.empty(n, np.int64)
     open_, now, key = np.arange(n), order, key[order]
