@@ -40,6 +40,7 @@ DETAIL_COLUMNS = (
 )
 # Columns the totals row of a detail sums; prices are left null there.
 DETAIL_TOTALS = ("quantity", "total", "lm_quantity", "lm_total", "qnty_vs_lm", "total_vs_lm")
+MONEY_SUM = "decimal(38,4)"
 QUANTITY_COLUMNS = ("quantity", "lm_quantity", "qnty_vs_lm")
 
 
@@ -126,11 +127,43 @@ def detail_order(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def detail_totals(lines: DataFrame, prior: DataFrame, prices: DataFrame) -> DataFrame:
+    """The totals row of :func:`detail_rows`, without its joins.
+
+    A code with c current lines, l prior ones and p prices has max(c, 1) · max(l, 1) · max(p, 1)
+    detail rows. So each of its sums is that of one side, as often as the other sides repeat
+    it, and one aggregate per code over all three inputs gives every total.
+    """
+    last = prior.select("lx_type_code", "lm_quantity", money_product(F.col("lm_quantity"), F.col("lm_price")).alias("lm_total"))
+    sides = (
+        lines.select("lx_type_code", "quantity", F.lit("current").alias("side"))
+        .unionByName(last.withColumn("side", F.lit("last")), allowMissingColumns=True)
+        .unionByName(price_lines(prices).select("lx_type_code", "price", F.lit("price").alias("side")), allowMissingColumns=True)
+    )
+    times = {side: F.greatest(F.count_if(F.col("side") == side), F.lit(1)) for side in ("current", "last", "price")}
+    per_code = sides.groupBy("lx_type_code").agg(
+        (F.sum("quantity") * times["last"] * times["price"]).alias("quantity"),
+        (F.sum("quantity").cast("decimal(20,0)") * times["last"] * F.sum("price")).cast(MONEY_SUM).alias("total"),
+        (F.sum("lm_quantity") * times["current"] * times["price"]).alias("lm_quantity"),
+        (F.sum("lm_total").cast(MONEY_SUM) * times["current"] * times["price"]).cast(MONEY_SUM).alias("lm_total"),
+    )
+    sums = per_code.agg(*(
+        zero_if_null(F.sum(c).cast(kind), kind).alias(c)
+        for c, kind in (("quantity", "bigint"), ("total", UNIT_PRICE), ("lm_quantity", "bigint"), ("lm_total", UNIT_PRICE))
+    ))
+    return sums.withColumns({
+        "qnty_vs_lm": F.col("quantity") - F.col("lm_quantity"),
+        "total_vs_lm": (F.col("total") - F.col("lm_total")).cast(UNIT_PRICE),
+        "is_total": F.lit(True),
+    })
+
+
 def initial_analysis(
     lines: DataFrame, prior: DataFrame, prices: DataFrame, period: date, ordered: bool = True
 ) -> DataFrame:
     """The month's detail with a totals row, as reviewed before invoicing."""
-    detail = with_totals_row(detail_rows(lines, prior, prices), DETAIL_TOTALS)
+    totals = detail_totals(lines, prior, prices)
+    detail = detail_rows(lines, prior, prices).unionByName(totals, allowMissingColumns=True)
     detail = detail.select(*DETAIL_COLUMNS, "is_total")
     return detail_order(detail) if ordered else detail
 

@@ -7,7 +7,7 @@ status and region per task, whatever the number of leases.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.operators.joins import bounded_broadcast
@@ -28,13 +28,14 @@ def countable_leases(staged: DataFrame, regional: DataFrame) -> DataFrame:
     return with_regional(leases, regional)
 
 
-def lease_tally(staged: DataFrame, regional: DataFrame) -> DataFrame:
+def lease_tally(staged: DataFrame, regional: DataFrame, rows: Column | None = None) -> DataFrame:
     """One pass over the staged lease rows: row counts per client, status and region.
 
     ``regional`` marks clients billed by region, ``domestic`` their domestic regions and
     ``rejected`` rows of an export that cannot be counted. Every count and per-client check
     of the month derives from this small table, so the sheet rows are scanned and shuffled
-    once (as partial aggregates), however many reports need counts.
+    once (as partial aggregates), however many reports need counts. ``rows`` sums the counts
+    where ``staged`` is already counted in part.
     """
     leases = with_regional(staged.where(F.col("kind") == "lease"), regional)
     return leases.groupBy(
@@ -46,7 +47,7 @@ def lease_tally(staged: DataFrame, regional: DataFrame) -> DataFrame:
             "domestic"
         ),
         F.col("reject_reason").isNotNull().alias("rejected"),
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    ).agg((F.count(F.lit(1)) if rows is None else rows).cast("bigint").alias("rows"))
 
 
 def counted(tally: DataFrame) -> DataFrame:

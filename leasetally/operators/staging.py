@@ -5,21 +5,24 @@ Plan shape, for a sheet-row table of any size:
 1. The kept-export dimension (one row per client and kind, with its reject reason) is
    joined to the rows. It grows with the number of files, not rows, and is broadcast after
    a size check (:func:`leasetally.operators.joins.bounded_broadcast`).
-2. Exact repeats are dropped with a hash aggregate keyed on the row's values. Copies share
+2. Routing evaluates each feed's rules per row (the rules are broadcast the same way) and
+   gives the keys that the row is billed under. It runs where the rows are read, so the
+   long contract names that it looks at need not be shuffled to be counted.
+3. Exact repeats are dropped with a hash aggregate keyed on the row's values. Copies share
    ``(export_id, row_no)`` and every value, and the export's key, kind and reject reason
    depend on ``export_id`` alone, so this equals de-duplication on ``(export_id, row_no)``.
    The rows are clustered on ``(export_id, row_no)`` first. Without that, a shuffle join on
    ``export_id`` would already satisfy the aggregate's clustering, and one export holding a
    third of all rows would be de-duplicated by one task; with it, the key is fine-grained
    and the work spreads evenly whichever join Spark picks.
-3. Routing evaluates each feed's rules per row (the rules are broadcast the same way) and
-   ``explode`` emits one row per target.
+4. ``explode`` emits one row per target.
 
-Only step 2 shuffles rows.
+Only step 3 shuffles rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,17 +34,9 @@ from leasetally.operators.joins import bounded_broadcast
 from leasetally.operators.routing import feed_rule_sets, with_targets
 from leasetally.sources.tables import BillingInputs
 
-STAGED_COLUMNS = (
-    "period",
-    "kind",
-    "client_key",
-    "export_id",
-    "row_no",
-    "contract_id",
-    "contract_name",
-    "lease_status",
-    "region",
-)
+# What a sheet row itself says.
+ROW_COLUMNS = ("contract_id", "contract_name", "lease_status", "region")
+STAGED_COLUMNS = ("period", "kind", "client_key", "export_id", "row_no", *ROW_COLUMNS)
 
 
 def export_dimension(inputs: BillingInputs) -> DataFrame:
@@ -61,31 +56,6 @@ def feed_exports(inputs: BillingInputs) -> DataFrame:
     )
 
 
-def kept_sheet_rows(inputs: BillingInputs, exports: DataFrame | None = None) -> DataFrame:
-    """Sheet rows of kept exports, exact repeats once, with the export's key and kind.
-
-    ``exports`` narrows the kept exports (default: all of them); the narrowing applies
-    before the rows are shuffled. NA text in ``lease_status`` and ``region`` becomes null.
-    """
-    dim = export_dimension(inputs) if exports is None else exports
-    return (
-        inputs.rows.join(bounded_broadcast(dim), "export_id")
-        .repartition("export_id", "row_no")
-        .select(
-            "kind",
-            "client_key",
-            "export_id",
-            "row_no",
-            "contract_id",
-            "contract_name",
-            na_to_null(F.col("lease_status")).alias("lease_status"),
-            na_to_null(F.col("region")).alias("region"),
-            "reject_reason",
-        )
-        .distinct()
-    )
-
-
 def _routed(rows: DataFrame, inputs: BillingInputs) -> DataFrame:
     rules = bounded_broadcast(feed_rule_sets(inputs.rules))
     joined = rows.join(
@@ -96,29 +66,51 @@ def _routed(rows: DataFrame, inputs: BillingInputs) -> DataFrame:
     return with_targets(joined).drop("feed_rules")
 
 
-def routed_sheet_rows(inputs: BillingInputs, feeds_only: bool = False) -> DataFrame:
-    """Kept sheet rows with routing: ``targets``, ``is_feed`` and ``excluded``.
+def routed_sheet_rows(
+    inputs: BillingInputs,
+    exports: DataFrame | None = None,
+    columns: Sequence[str] = ROW_COLUMNS,
+) -> DataFrame:
+    """Sheet rows of kept exports, exact repeats once, with ``targets``, ``is_feed`` and ``excluded``.
 
-    Only lease rows are routed; equipment rows keep their export's key. ``feeds_only``
-    keeps rows of shared feeds alone, dropping the others before the shuffle.
+    Only lease rows are routed; equipment rows keep their export's key. ``exports`` gives the
+    exports to read instead of all kept ones. Rows are routed where they are read, so that
+    only ``columns`` of theirs are shuffled: counts need no contract names. NA text in
+    ``lease_status`` and ``region`` becomes null.
     """
-    exports = feed_exports(inputs) if feeds_only else None
-    return _routed(kept_sheet_rows(inputs, exports), inputs)
+    dim = export_dimension(inputs) if exports is None else exports
+    rows = inputs.rows.join(bounded_broadcast(dim), "export_id").withColumns(
+        {c: na_to_null(F.col(c)) for c in ("lease_status", "region")}
+    )
+    return (
+        _routed(rows, inputs)
+        .select(
+            "kind", "client_key", "export_id", "row_no", *columns, "reject_reason",
+            "targets", "is_feed", "excluded",
+        )
+        .repartition("export_id", "row_no")
+        .distinct()
+    )
+
 
+def staged_rows(
+    inputs: BillingInputs,
+    period: date,
+    columns: Sequence[str] = ROW_COLUMNS,
+    exports: DataFrame | None = None,
+) -> DataFrame:
+    """Staged rows plus ``source_key`` (the export's own key) and ``reject_reason``.
 
-def staged_rows(inputs: BillingInputs, period: date) -> DataFrame:
-    """Staged rows plus ``source_key`` (the export's own key) and ``reject_reason``."""
-    routed = routed_sheet_rows(inputs).withColumnRenamed("client_key", "source_key")
+    ``columns`` and ``exports`` narrow them as in :func:`routed_sheet_rows`.
+    """
+    routed = routed_sheet_rows(inputs, exports, columns).withColumnRenamed("client_key", "source_key")
     return routed.select(
         F.lit(period).alias("period"),
         "kind",
         F.explode("targets").alias("client_key"),
         "export_id",
         "row_no",
-        "contract_id",
-        "contract_name",
-        "lease_status",
-        "region",
+        *columns,
         "source_key",
         "reject_reason",
     )
@@ -132,7 +124,7 @@ def stage_leases(inputs: BillingInputs, period: date) -> DataFrame:
 def double_billed_contracts(inputs: BillingInputs) -> DataFrame:
     """Feed rows that routing sends to two or more billed keys."""
     return (
-        routed_sheet_rows(inputs, feeds_only=True)
+        routed_sheet_rows(inputs, feed_exports(inputs), ("contract_id", "contract_name"))
         .where(F.col("is_feed") & (F.size("targets") >= 2))
         .select("export_id", "row_no", "contract_id", "contract_name", "targets")
     )
@@ -141,7 +133,7 @@ def double_billed_contracts(inputs: BillingInputs) -> DataFrame:
 def unrouted_contracts(inputs: BillingInputs) -> DataFrame:
     """Feed rows that match no prefix rule and that the remainder's exclusion drops."""
     return (
-        routed_sheet_rows(inputs, feeds_only=True)
+        routed_sheet_rows(inputs, feed_exports(inputs), ("contract_id", "contract_name"))
         .where(F.col("excluded"))
         .select(
             "export_id",
@@ -159,20 +151,20 @@ def export_reconciliation(inputs: BillingInputs) -> DataFrame:
 
     ``sheet_rows - copies`` is the export's distinct rows, of which ``unrouted_rows`` reach
     no key. Copies share ``(export_id, row_no)`` and every value, so grouping on the pair
-    and the routed columns counts each row's copies with a hash aggregate; the rows are
+    and the keys it is routed to counts each row's copies with a hash aggregate; the rows are
     clustered on the pair, so a large export spreads over all tasks. A kept export without
     rows reports zeros.
     """
     dim = export_dimension(inputs).select("export_id", "client_key", "kind")
     distinct_rows = (
-        inputs.rows.join(bounded_broadcast(dim), "export_id")
+        _routed(inputs.rows.join(bounded_broadcast(dim), "export_id"), inputs)
+        .select("export_id", "row_no", "targets")
         .repartition("export_id", "row_no")
-        .groupBy("export_id", "row_no", "client_key", "kind", "contract_id", "contract_name")
+        .groupBy("export_id", "row_no", "targets")
         .agg(F.count(F.lit(1)).alias("received"))
     )
     per_export = (
-        _routed(distinct_rows, inputs)
-        .groupBy("export_id")
+        distinct_rows.groupBy("export_id")
         .agg(
             F.sum("received").alias("sheet_rows"),
             F.count(F.lit(1)).alias("distinct_rows"),

@@ -13,7 +13,8 @@ Layout under the root::
     exceptions/<name>/period=P/run-N/                  one folder per exception table
     final_report/<customer_summary|summary|detail>/period=R/run-N/
     invoice_upload/period=R/run-N/MMYY_invoice_upload.csv
-    analysis_history/period=P/run-N/                   the closed month, next month's prior
+    analysis_history/run-N/month=P/                    the closed month, next month's prior
+    analysis_history/commits/                          which run of each closed month counts
 
 Every run writes folders of its own; the latest finished one counts. Earlier ones stay until
 the data team removes them, so a result that is still in use never changes.
@@ -30,13 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leasetally.functions import upload_label
-from leasetally.functions.periods import month_end
+from leasetally.operators import reports
 from leasetally.operators.analysis import DETAIL_COLUMNS
 from leasetally.operators.invoices import UPLOAD_COLUMNS, UPLOAD_HEADER, invoice_lines
 from leasetally.operators.lines import history_rows
-from leasetally.plans.month import BillingMonth, MonthPlan, ReviewPlan
+from leasetally.plans.month import MonthPlan, ReviewPlan, closed_months
 from leasetally.sources import sinks
 from leasetally.sources.csv_inputs import received_additional_items, received_customer_names
+from leasetally.sources.months import MonthTable
 from leasetally.sources.workbooks import ingest_workbooks
 
 STAGED_TABLE = "staged_leases"
@@ -44,7 +46,7 @@ DETAIL_TABLE = "initial_analysis"
 EXCEPTIONS = "exceptions"
 FINAL_REPORT = "final_report"
 UPLOAD_TABLE = "invoice_upload"
-HISTORY_TABLE = "analysis_history"
+SUMMARIES = "summary_by_period"
 
 # Stored layout of staged rows; ``source_key`` and ``reject_reason`` serve the checks.
 STAGED_SCHEMA = T.StructType(
@@ -234,6 +236,20 @@ def monthly_billing_run(
     return invoice_lines(summary_order(summary), period)
 
 
+def write_summaries(history: DataFrame, root: str) -> DataFrame:
+    """Writes the summary of every month in ``history`` and returns those of its months.
+
+    Each month is replaced on its own, so ``history`` may hold just the ones to compute again.
+    """
+    columns = ("period", *reports.SUMMARY_KEYS, *reports.MEASURES, "is_total")
+    rounded = reports.rounded_detail(history, ["period"])
+    rows = reports.summary(rounded, ["period"], ordered=False).select(*columns)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    table = MonthTable(history.sparkSession, table_dir(root, SUMMARIES), schema)
+    written = table.replace(rows)
+    return table.read().where(F.col("period").isin(written))
+
+
 def staged_month(plan: MonthPlan, root: str) -> MonthPlan:
     """Writes the month's staged rows and returns the month over what was written."""
     write_staged(plan, root)
@@ -243,15 +259,15 @@ def staged_month(plan: MonthPlan, root: str) -> MonthPlan:
 def close_month(plan: MonthPlan, root: str) -> DataFrame:
     """Carries the period's written detail into the history and returns the whole history.
 
-    Only the period's own rows are replaced. They are written as one run, so a stop midway
-    leaves the earlier ones in force.
+    Later sessions over the same ``root`` compare the next month with it. Only the period's
+    own rows are replaced; a stop midway leaves the earlier ones in force.
     """
     history, period = plan.inputs.history, plan.period
     detail = read_detail(history.sparkSession, root, period)
     last = history.agg(F.max("row_no")).first()[0] or 0
-    folder = sinks.replace_period(history_rows(detail, last), table_dir(root, HISTORY_TABLE), period)
-    closed = history.sparkSession.read.parquet(folder).withColumn("period", F.lit(period))
-    return history.where(F.col("period") != F.lit(period)).unionByName(closed)
+    closed = closed_months(history.sparkSession, root)
+    closed.replace(history_rows(detail, last).withColumn("period", F.lit(period)))
+    return closed.over(history, before=period + timedelta(days=1))
 
 
 def next_month_from_files(plan: MonthPlan, files: DataFrame, root: str) -> DataFrame:
@@ -265,7 +281,6 @@ def next_month_from_files(plan: MonthPlan, files: DataFrame, root: str) -> DataF
         plan.inputs, exports=exports, rows=rows, names=received_customer_names(files),
         items=received_additional_items(files), history=close_month(plan, root),
     )
-    first_day = month_end(plan.period + timedelta(days=1)) + timedelta(days=1)
-    month = staged_month(MonthPlan(inputs, BillingMonth(first_day), root=root), root)
+    month = staged_month(MonthPlan(inputs, plan.month.next, root=root), root)
     write_initial_analysis(month, root)
     return read_detail(files.sparkSession, root, month.period)

@@ -16,14 +16,15 @@ query, and a lost executor recomputes from the written table.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetally.functions import billing_period, previous_month_end
+from leasetally.functions.periods import month_end
 from leasetally.operators import (
     analysis,
     checks,
@@ -38,11 +39,13 @@ from leasetally.operators import (
 )
 from leasetally.session import output_root
 from leasetally.sources import sinks
-from leasetally.sources.tables import BillingInputs, load_inputs
+from leasetally.sources.months import MonthTable
+from leasetally.sources.tables import SCHEMAS, BillingInputs, load_inputs
 
 AS_OF_CONF = "spark.leasetally.asOf"
 AS_OF_VARIABLE = "LEASETALLY_AS_OF"
 TALLY_TABLE = "lease_tally"
+HISTORY_TABLE = "analysis_history"
 TALLY_SCHEMA = (
     "client_key string, lease_status string, region string, regional boolean, "
     "domestic boolean, rejected boolean, rows bigint"
@@ -65,6 +68,16 @@ class BillingMonth:
         """The month before, whose reviewed detail is the prior and the final report."""
         return previous_month_end(self.period)
 
+    @property
+    def next(self) -> "BillingMonth":
+        """The month after, run on the day after it ends."""
+        return BillingMonth(month_end(self.period + timedelta(days=1)) + timedelta(days=1))
+
+
+def closed_months(spark: SparkSession, root: str) -> MonthTable:
+    """The reviewed details of the months closed under ``root``."""
+    return MonthTable(spark, os.path.join(root, HISTORY_TABLE), SCHEMAS[HISTORY_TABLE])
+
 
 def resolve_month(spark: SparkSession, as_of: date | None = None) -> BillingMonth:
     """The month of the run date: ``as_of`` if given, else the ``spark.leasetally.asOf`` setting,
@@ -89,23 +102,25 @@ class MonthPlan:
         month: BillingMonth,
         staged: DataFrame | None = None,
         root: str | None = None,
+        tally: DataFrame | None = None,
     ):
-        """``staged`` replaces the staging step with an already written staged table;
-        ``root`` is the output folder where the lease tally is written (kept lazy if None).
+        """``staged`` replaces the staging step with an already written staged table, and
+        ``tally`` the counts of the staged rows; ``root`` is the output folder where the
+        lease tally is written (kept lazy if None).
         """
         self.inputs = inputs
         self.month = month
         self._staged = staged
         self.root = root
+        if tally is not None:
+            self.tally = tally
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, as_of: date | None = None) -> "MonthPlan":
-        inputs = load_inputs(spark, tables_dir)
-        try:
-            root = output_root(spark)
-        except RuntimeError:
-            root = None
-        return cls(inputs, resolve_month(spark, as_of), root=root)
+        """The month of the run date, compared with the closed months under the output root."""
+        inputs, month, root = load_inputs(spark, tables_dir), resolve_month(spark, as_of), output_root(spark)
+        history = closed_months(spark, root).over(inputs.history, before=month.period)
+        return cls(replace(inputs, history=history), month, root=root)
 
     def with_staged(self, staged: DataFrame) -> "MonthPlan":
         """The same month over an already written staged table."""
@@ -132,9 +147,12 @@ class MonthPlan:
     def stage_leases(self) -> DataFrame:
         return self.staged.select(*staging.STAGED_COLUMNS)
 
-    @cached_property
-    def staged_lease_rows(self) -> DataFrame:
-        return self.staged.where(F.col("kind") == "lease")
+    def lease_rows(self, *columns: str) -> DataFrame:
+        """Staged lease rows with the named sheet columns, for counts that need no others."""
+        staged = self._staged
+        if staged is None:
+            staged = staging.staged_rows(self.inputs, self.period, columns)
+        return staged.where(F.col("kind") == "lease")
 
     @cached_property
     def incomplete_exports(self) -> DataFrame:
@@ -144,12 +162,12 @@ class MonthPlan:
 
     @cached_property
     def countable(self) -> DataFrame:
-        return counts.countable_leases(self.staged, self.inputs.regional)
+        return counts.countable_leases(self.lease_rows("lease_status", "region"), self.inputs.regional)
 
     @cached_property
     def tally(self) -> DataFrame:
         """The lease tally; written under the output root and read back when there is one."""
-        tally = counts.lease_tally(self.staged, self.inputs.regional)
+        tally = counts.lease_tally(self.lease_rows("lease_status", "region"), self.inputs.regional)
         if self.root is None:
             return tally
         folder = sinks.replace_period(tally, os.path.join(self.root, TALLY_TABLE), self.period)

@@ -10,6 +10,9 @@ output root (:func:`leasetally.session.output_root`) and return what was written
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leasetally.operators import (
@@ -24,10 +27,9 @@ from leasetally.operators import (
 )
 from leasetally.operators.analysis import detail_order
 from leasetally.operators.lines import LINE_COLUMNS, reviewed_period
-from leasetally.plans import jobs
+from leasetally.plans import changes, jobs
 from leasetally.plans.month import MonthPlan, ReviewPlan, reviewed_plan
 from leasetally.session import output_root
-from leasetally.sources import sinks
 from leasetally.sources.tables import load_inputs, read_table
 from leasetally.sources.workbooks import files_in_table, ingest_workbooks
 
@@ -36,15 +38,6 @@ def _plan(spark: SparkSession, tables_dir: str) -> MonthPlan:
     return MonthPlan.open(spark, tables_dir)
 
 
-def _staged_plan(spark: SparkSession, tables_dir: str) -> MonthPlan:
-    """The month with its staged rows written first and read back.
-
-    For queries that use the staged rows several times: each use reads the narrow staged
-    table instead of staging the sheet rows again.
-    """
-    return jobs.staged_month(_plan(spark, tables_dir), output_root(spark))
-
-
 # The manifest ------------------------------------------------------------------------------
 
 
@@ -95,7 +88,7 @@ def uncounted_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts.approx_distinct_contracts(_plan(spark, tables_dir).staged)
+    return counts.approx_distinct_contracts(_plan(spark, tables_dir).lease_rows("contract_id"))
 
 
 def client_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +103,7 @@ def lease_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contracts pasted on several rows of one export (each row is counted and billed)."""
-    return counts.repeated_contracts(_plan(spark, tables_dir).staged_lease_rows)
+    return counts.repeated_contracts(_plan(spark, tables_dir).lease_rows("contract_id"))
 
 
 def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +158,7 @@ def roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def initial_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the detail as the period's partition, with the exception tables."""
-    plan = _staged_plan(spark, tables_dir)
+    plan = _plan(spark, tables_dir)
     root = output_root(spark)
     jobs.write_initial_analysis(plan, root)
     return detail_order(jobs.read_detail(spark, root, plan.period))
@@ -282,7 +275,7 @@ def reviewed_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = load_inputs(spark, tables_dir).history
+    history = _plan(spark, tables_dir).inputs.history
     rounded = reports.rounded_detail(history, ["period"])
     rows = reports.summary_rows(rounded, ["period"])
     return reports.customer_rows(rows, ["period"]).drop("is_total")
@@ -290,13 +283,7 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the summary of every reviewed month, partitioned by period."""
-    history = load_inputs(spark, tables_dir).history
-    rounded = reports.rounded_detail(history, ["period"])
-    table = jobs.table_dir(output_root(spark), "summary_by_period", sinks.run_scoped_name("run"))
-    sinks.replace_partitions(reports.summary(rounded, ["period"], ordered=False), table, ["period"])
-    return spark.read.parquet(table).select(
-        "period", *reports.SUMMARY_KEYS, *reports.MEASURES, "is_total"
-    )
+    return jobs.write_summaries(_plan(spark, tables_dir).inputs.history, output_root(spark))
 
 
 # The whole month ---------------------------------------------------------------------------
@@ -311,6 +298,20 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The next month ----------------------------------------------------------------------------
 
 
+def contract_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contracts behind each changed lease count of the month whose files were received."""
+    last, root = _plan(spark, tables_dir), output_root(spark)
+    exports, rows = ingest_workbooks(_received_files(spark, tables_dir), root)
+    now = MonthPlan(replace(last.inputs, exports=exports, rows=rows), last.month.next)
+    return changes.contract_changes(last, now, root)
+
+
+def supplementary_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What exports received after the run date add to, change in or take from the month's invoice."""
+    plan = _plan(spark, tables_dir)
+    return changes.supplementary_invoice(plan, billed_until=plan.month.as_of + timedelta(days=1))
+
+
 def _received_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files_in_table(read_table(spark, tables_dir, "received_files"))
 
@@ -327,13 +328,13 @@ def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def close_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis history with the month's detail, taken as reviewed, in it."""
-    plan, root = _staged_plan(spark, tables_dir), output_root(spark)
+    plan, root = _plan(spark, tables_dir), output_root(spark)
     jobs.write_initial_analysis(plan, root)
     return jobs.close_month(plan, root)
 
 
 def monthly_run_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closes the month and writes the next one's detail from the files received for it."""
-    plan, root = _staged_plan(spark, tables_dir), output_root(spark)
+    plan, root = _plan(spark, tables_dir), output_root(spark)
     jobs.write_initial_analysis(plan, root)
     return detail_order(jobs.next_month_from_files(plan, _received_files(spark, tables_dir), root))
