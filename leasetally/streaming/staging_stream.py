@@ -1,62 +1,56 @@
 """Staging lease exports continuously, as manifest rows and sheet rows arrive.
 
-One streaming query reads the manifest and the sheet rows as two file streams, tags them
-and unions them. Each micro-batch (``foreachBatch``):
-
-1. appends its manifest rows and sheet rows to two logs, in folders named by batch id, so
-   a retried batch overwrites its own folders instead of adding copies;
-2. finds the client keys the batch touches: keys of its accepted manifest rows, and keys of
-   the exports its sheet rows belong to (rows that arrive before their manifest row wait
-   in the log and are picked up when it arrives);
-3. stages those keys again from the logs with the batch staging operators (newest export
-   per client and kind, exact repeats once, routing) and replaces their partitions of the
-   staged table and of the running counts. Sheet rows are read only for the kept exports
-   of those keys: the row log is partitioned by a hash bucket of the export id, and only
-   the buckets of those exports are read.
-
-Each replaced partition also holds one marker row (null ``row_no``), so that a key whose
-newest export has no rows still replaces the rows of the export it superseded. Readers drop
-marker rows. Progress is kept in the query's checkpoint folder; a restart resumes there.
+One streaming query reads the manifest and the sheet rows as two file streams and unions
+them. Repeats, which may arrive at any time, are dropped by keyed state in the query's
+checkpoint. What is left of a micro-batch (``foreachBatch``) is staged by export:
+
+1. Sheet rows whose manifest row is known are routed and stored, with their number per
+   export, billed client and status. Nothing that arrived earlier is read for that.
+2. Rows that come before their manifest row wait, and are staged in the batch that brings it.
+
+Which exports count is decided when the results are read: those that are the newest of their
+client and kind by then. A newer export so takes back the rows and counts of the one it
+replaces, however large, without touching them.
+
+Every attempt at a batch writes folders of its own and then a commit record. Only the last
+attempt with a record counts, so a stop at any point neither loses nor repeats rows. A restart
+resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
 import os
+import time
+from dataclasses import replace
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leasetally.functions import client_key_from_title
 from leasetally.operators import counts, exports, staging
+from leasetally.operators.joins import bounded_broadcast
 from leasetally.plans.month import resolve_month
 from leasetally.session import output_root
 from leasetally.sources import sinks
+from leasetally.sources.months import path_exists
 from leasetally.sources.tables import SCHEMAS, BillingInputs, load_inputs, table_path
 
-MANIFEST_LOG = "manifest_log"
-ROWS_LOG = "rows_log"
+MANIFEST = "manifest"
+WAITING = "waiting_rows"
 STAGED = "staged"
 COUNTS = "status_counts"
+COMMITS = "commits"
 CHECKPOINT = "checkpoint"
-# Hash buckets of the row log; a batch reads the buckets of the exports it re-stages.
-ROW_BUCKETS = 64
-# Up to this many re-staged exports, their ids also filter the row-log scan; with the log
-# files sorted by export id, Parquet row-group statistics then skip other exports' rows.
-# Above it only the bucket folders are pruned (staging still keeps only these exports).
-MAX_ID_FILTER = 10_000
-
-
-def row_bucket(export_id, buckets: int = ROW_BUCKETS):
-    return F.pmod(F.xxhash64(export_id), F.lit(buckets)).cast("int")
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+STORED = {
+    MANIFEST: SCHEMAS["lease_exports"],
+    WAITING: SCHEMAS["lease_rows"],
+    STAGED: (
+        "period date, kind string, client_key string, export_id bigint, row_no bigint, contract_id string, "
+        "contract_name string, lease_status string, region string, source_key string, reject_reason string"
+    ),
+    COUNTS: "export_id bigint, client_key string, lease_status string, quantity bigint",
+}
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -78,158 +72,82 @@ def table_stream(
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def tagged_events(manifest: DataFrame, rows: DataFrame) -> DataFrame:
-    """One stream of ``event`` ('export' or 'row') with the record in its own struct."""
-    export_type = T.StructType(manifest.schema.fields)
-    row_type = T.StructType(rows.schema.fields)
-    as_exports = manifest.select(
-        F.lit("export").alias("event"),
-        F.struct(*manifest.columns).alias("export"),
-        F.lit(None).cast(row_type).alias("row"),
-    )
-    as_rows = rows.select(
-        F.lit("row").alias("event"),
-        F.lit(None).cast(export_type).alias("export"),
-        F.struct(*rows.columns).alias("row"),
-    )
-    return as_exports.unionByName(as_rows)
+def arrivals(manifest: DataFrame, rows: DataFrame) -> DataFrame:
+    """Both streams as one, each record once: an ``export`` or a ``row``, the other null.
+
+    The keys seen are the query's state. They are kept for the whole month, since a repeat may
+    come at any time.
+    """
+    as_exports = manifest.select("export_id", F.lit(None).cast("bigint").alias("row_no"), F.struct(*manifest.columns).alias("export"))
+    as_rows = rows.select("export_id", "row_no", F.struct(*rows.columns).alias("row"))
+    return as_exports.unionByName(as_rows, allowMissingColumns=True).dropDuplicates(["export_id", "row_no"])
+
+
+class StreamState:
+    """The stored results of all batches, by attempt."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def write(self, df: DataFrame, name: str, batch: int, attempt: str) -> DataFrame:
+        """Stores one attempt's part of a table and returns a read of it."""
+        path = os.path.join(self.folder, name, f"batch={batch}", f"attempt={attempt}")
+        df.write.parquet(path)
+        return self.spark.read.schema(STORED[name]).parquet(path)
+
+    def commit(self, batch: int, attempt: str) -> None:
+        record = self.spark.createDataFrame([(batch, attempt)], "batch bigint, attempt string")
+        record.coalesce(1).write.mode("append").parquet(os.path.join(self.folder, COMMITS))
+
+    def read(self, name: str) -> DataFrame:
+        """A table's rows from the last finished attempt at every batch."""
+        if not path_exists(self.spark, os.path.join(self.folder, COMMITS)):
+            return self.spark.createDataFrame([], STORED[name])
+        commits = self.spark.read.schema("batch bigint, attempt string").parquet(os.path.join(self.folder, COMMITS))
+        counted = commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        stored = self.spark.read.schema(f"{STORED[name]}, batch bigint, attempt string").parquet(os.path.join(self.folder, name))
+        return stored.join(bounded_broadcast(counted), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+    def kept_exports(self) -> DataFrame:
+        """Ids of the exports that are the newest of their client and kind so far."""
+        return bounded_broadcast(exports.kept_exports(self.read(MANIFEST)).select("export_id"))
 
 
 class StagingSink:
     """The ``foreachBatch`` function of the staging stream, bound to its state folder."""
 
-    def __init__(
-        self,
-        state_dir: str,
-        rules: DataFrame,
-        regional: DataFrame,
-        period: date,
-        export_schema: T.StructType,
-        row_schema: T.StructType,
-    ):
+    def __init__(self, state_dir: str, rules: DataFrame, regional: DataFrame, period: date):
         self.state_dir = state_dir
-        self.rules = rules
-        self.regional = regional
+        self.inputs = BillingInputs(None, None, None, None, None, None, rules, regional)
         self.period = period
-        self.export_schema = export_schema
-        self.row_schema = row_schema
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.state_dir, name)
-
-    def _read_log(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-        path = self.path(name)
-        if not _path_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path)
-
-    def manifest(self, spark: SparkSession) -> DataFrame:
-        """Every manifest row received so far, once each."""
-        logged = self._read_log(spark, MANIFEST_LOG, self._with_batch(self.export_schema))
-        return logged.drop("batch").dropDuplicates(["export_id"])
-
-    def sheet_rows(
-        self, spark: SparkSession, buckets: list[int], export_ids: list[int] | None = None
-    ) -> DataFrame:
-        """Logged sheet rows of the given buckets (the filter prunes the other folders),
-        and of the given exports when their ids are listed.
-        """
-        rows = self._read_log(spark, ROWS_LOG, self._with_batch(self.row_schema, True))
-        rows = rows.where(F.col("bucket").isin(buckets))
-        if export_ids is not None:
-            rows = rows.where(F.col("export_id").isin(export_ids))
-        return rows.drop("bucket", "batch")
-
-    @staticmethod
-    def restaged_exports(kept: DataFrame) -> tuple[list[int], list[int] | None]:
-        """Buckets of the kept exports to re-stage, and their ids if there are few enough.
-
-        Reads at most ``MAX_ID_FILTER + 1`` ids and at most ``ROW_BUCKETS`` buckets.
-        """
-        ids = [r["export_id"] for r in kept.select("export_id").limit(MAX_ID_FILTER + 1).collect()]
-        buckets = [
-            r["bucket"]
-            for r in kept.select(row_bucket(F.col("export_id")).alias("bucket")).distinct().collect()
-        ]
-        return buckets, (ids if len(ids) <= MAX_ID_FILTER else None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tagged = batch.withColumn("batch", F.lit(batch_id))
-        new_exports = tagged.where(F.col("event") == "export").select("export.*", "batch")
-        new_rows = tagged.where(F.col("event") == "row").select(
-            "row.*", row_bucket(F.col("row.export_id")).alias("bucket"), "batch"
-        )
-        sinks.replace_partitions(new_exports, self.path(MANIFEST_LOG), ["batch"])
-        sinks.replace_partitions(
-            new_rows, self.path(ROWS_LOG), ["bucket", "batch"], sort_by=["export_id", "row_no"]
-        )
-
-        # The batch is read back from its own log folders, not from the source again.
-        manifest_log = self._read_log(spark, MANIFEST_LOG, self._with_batch(self.export_schema))
-        rows_log = self._read_log(spark, ROWS_LOG, self._with_batch(self.row_schema, True))
-        batch_exports = manifest_log.where(F.col("batch") == batch_id).drop("batch")
-        batch_export_ids = rows_log.where(F.col("batch") == batch_id).select("export_id").distinct()
-        manifest = self.manifest(spark)
-        keyed = exports.accepted_exports(manifest).select("export_id", "client_key")
-        touched = (
-            exports.accepted_exports(batch_exports)
-            .select("client_key")
-            .unionByName(batch_export_ids.join(keyed, "export_id").select("client_key"))
-            .distinct()
-            .persist()
-        )
-        touched_manifest = manifest.join(
-            touched, client_key_from_title(manifest["title"]) == touched["client_key"], "left_semi"
-        )
-        kept = exports.kept_exports(touched_manifest).persist()
-        try:
-            buckets, export_ids = self.restaged_exports(kept)
-        finally:
-            kept.unpersist()
-        inputs = BillingInputs(
-            exports=touched_manifest,
-            rows=self.sheet_rows(spark, buckets, export_ids),
-            names=None,
-            items=None,
-            prices=None,
-            history=None,
-            rules=self.rules,
-            regional=self.regional,
-        )
-        # The re-staged rows feed two writes; keep them (spilling to disk) for this batch.
-        staged = staging.staged_rows(inputs, self.period).persist(StorageLevel.MEMORY_AND_DISK)
+        state, attempt = StreamState(batch.sparkSession, self.state_dir), f"{time.time_ns():020d}"
+        earlier, waiting = state.read(MANIFEST), state.read(WAITING)
+
+        # Both kinds come from the same stateful source, so it is evaluated once for both.
+        arrived = batch.persist()
         try:
-            markers = touched.select(F.col("client_key").alias("source_key"))
-            staged_out = staged.unionByName(markers, allowMissingColumns=True)
-            sinks.replace_partitions(staged_out, self.path(STAGED), ["source_key"])
-
-            countable = counts.countable_leases(staged, self.regional)
-            by_source = (
-                countable.where(
-                    F.col("domestic_regions").isNull() & F.col("lease_status").isNotNull()
-                )
-                .groupBy("source_key", "client_key", "lease_status")
-                .agg(F.count(F.lit(1)).alias("quantity"))
-            )
-            counts_out = by_source.unionByName(markers, allowMissingColumns=True)
-            # Counts are line-level (clients x statuses), so a fixed hash spread is safe.
-            write_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            sinks.replace_partitions(
-                counts_out, self.path(COUNTS), ["source_key"], tasks=write_tasks
-            )
+            new = state.write(arrived.where("export is not null").select("export.*"), MANIFEST, batch_id, attempt)
+            rows = arrived.where("row is not null").select("row.*")
+            manifest = earlier.unionByName(new)
+            state.write(rows.join(manifest, "export_id", "left_anti"), WAITING, batch_id, attempt)
+            rows = rows.unionByName(waiting.join(new, "export_id", "left_semi"))
+            known = exports.reject_reason(exports.accepted_exports(manifest), self.inputs.regional)
+            staged = staging.staged_rows(
+                replace(self.inputs, rows=rows), self.period,
+                exports=known.select("export_id", "client_key", "kind", "reject_reason"))
+            staged = state.write(staged, STAGED, batch_id, attempt)
         finally:
-            staged.unpersist()
-            touched.unpersist()
-
-    @staticmethod
-    def _with_batch(schema: T.StructType, bucketed: bool = False) -> T.StructType:
-        extra = [T.StructField("bucket", T.IntegerType())] if bucketed else []
-        return T.StructType(schema.fields + extra + [T.StructField("batch", T.LongType())])
+            arrived.unpersist()
+        by_status = counts.countable_leases(staged, self.inputs.regional).where("domestic_regions is null and lease_status is not null")
+        state.write(
+            by_status.groupBy("export_id", "client_key", "lease_status").agg(F.count(F.lit(1)).alias("quantity")),
+            COUNTS, batch_id, attempt)
+        state.commit(batch_id, attempt)
 
 
 def start_staging_stream(
-    spark: SparkSession,
     manifest_stream: DataFrame,
     rows_stream: DataFrame,
     rules: DataFrame,
@@ -239,48 +157,36 @@ def start_staging_stream(
     available_now: bool = True,
 ):
     """Starts the staging stream; its state and checkpoint live under ``state_dir``."""
-    sink = StagingSink(
-        state_dir,
-        rules,
-        regional,
-        period,
-        T.StructType(manifest_stream.schema.fields),
-        T.StructType(rows_stream.schema.fields),
-    )
     writer = (
-        tagged_events(manifest_stream, rows_stream)
-        .writeStream.foreachBatch(sink)
+        arrivals(manifest_stream, rows_stream)
+        .writeStream.foreachBatch(StagingSink(state_dir, rules, regional, period))
         .option("checkpointLocation", os.path.join(state_dir, CHECKPOINT))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(), sink
+    return writer.start()
 
 
 def read_stream_staged(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The staged table kept by the stream, in the staged-table layout."""
-    staged = spark.read.parquet(os.path.join(state_dir, STAGED))
-    return staged.where(F.col("row_no").isNotNull()).select(*staging.STAGED_COLUMNS)
+    """The staged rows so far, in the staged-table layout."""
+    state = StreamState(spark, state_dir)
+    return state.read(STAGED).join(state.kept_exports(), "export_id", "left_semi").select(*staging.STAGED_COLUMNS)
 
 
 def read_stream_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Running lease counts per billed client and status."""
-    table = spark.read.parquet(os.path.join(state_dir, COUNTS))
+    state = StreamState(spark, state_dir)
     return (
-        table.where(F.col("lease_status").isNotNull())
+        state.read(COUNTS).join(state.kept_exports(), "export_id", "left_semi")
         .groupBy("client_key", "lease_status")
-        .agg(F.sum("quantity").cast("bigint").alias("quantity"))
+        .agg(F.sum("quantity").alias("quantity"))
     )
 
 
-def _run_over_tables(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> str:
+def _run_over_tables(spark: SparkSession, tables_dir: str) -> str:
     inputs = load_inputs(spark, tables_dir)
-    period = resolve_month(spark).period
     state_dir = os.path.join(output_root(spark), "streams", sinks.run_scoped_name("staging"))
-    manifest = table_stream(spark, table_path(tables_dir, "lease_exports"), SCHEMAS["lease_exports"])
-    rows = table_stream(spark, table_path(tables_dir, "lease_rows"), SCHEMAS["lease_rows"])
-    query, _ = start_staging_stream(
-        spark, manifest, rows, inputs.rules, inputs.regional, period, state_dir
-    )
+    streams = (table_stream(spark, table_path(tables_dir, name), SCHEMAS[name]) for name in ("lease_exports", "lease_rows"))
+    query = start_staging_stream(*streams, inputs.rules, inputs.regional, resolve_month(spark).period, state_dir)
     query.awaitTermination()
     return state_dir
 

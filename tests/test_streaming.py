@@ -7,11 +7,16 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from example_month import EXPORTS, HEADER, PERIOD, ROWS, example_inputs
 from leasetally.operators import counts, staging
 from leasetally.sources.tables import SCHEMAS, BillingInputs
 from leasetally.streaming.staging_stream import (
+    STAGED,
+    STORED,
+    StagingSink,
     read_stream_counts,
     read_stream_staged,
     start_staging_stream,
@@ -82,9 +87,7 @@ def _run(spark, src, state):
     base = example_inputs(spark)
     manifest = table_stream(spark, os.path.join(src, "exports"), SCHEMAS["lease_exports"], 1)
     rows = table_stream(spark, os.path.join(src, "rows"), SCHEMAS["lease_rows"], 1)
-    query, _ = start_staging_stream(
-        spark, manifest, rows, base.rules, base.regional, PERIOD, state
-    )
+    query = start_staging_stream(manifest, rows, base.rules, base.regional, PERIOD, state)
     query.awaitTermination()
     return query
 
@@ -127,3 +130,43 @@ def test_stream_replaces_superseded_rows(spark, tmp_path):
     _run(spark, src, state)
     assert read_stream_staged(spark, state).collect() == []
     assert read_stream_counts(spark, state).collect() == []
+
+
+def test_a_batch_stages_its_own_rows_only(spark, tmp_path):
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    _write(os.path.join(src, "exports"), 0, EXPORTS, EXPORT_TYPE)
+    _write(os.path.join(src, "rows"), 0, [r for r in ROWS if r[:2] != (1, 5)], ROW_TYPE)
+    _run(spark, src, state)
+    # One more row of a client that has others, and a repeat of one of those.
+    _write(os.path.join(src, "rows"), 1, [ROWS[4], ROWS[0]], ROW_TYPE)
+    _run(spark, src, state)
+    stored = spark.read.schema(f"{STORED[STAGED]}, batch bigint").parquet(os.path.join(state, STAGED))
+    last = stored.where("batch > 0").select("export_id", "row_no").distinct().collect()
+    assert [tuple(r) for r in last] == [(1, 5)]
+    assert sorted(read_stream_staged(spark, state).collect()) == sorted(staging.stage_leases(example_inputs(spark), PERIOD).collect())
+
+
+def test_rows_without_any_manifest_stage_nothing(spark, tmp_path):
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    _write(os.path.join(src, "exports"), 0, [], EXPORT_TYPE)
+    _write(os.path.join(src, "rows"), 0, ROWS, ROW_TYPE)
+    _run(spark, src, state)
+    assert read_stream_staged(spark, state).collect() == [] and read_stream_counts(spark, state).collect() == []
+
+
+def test_a_batch_that_stopped_midway_counts_once(spark, tmp_path, monkeypatch):
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    _write(os.path.join(src, "exports"), 0, EXPORTS, EXPORT_TYPE)
+    _write(os.path.join(src, "rows"), 0, ROWS, ROW_TYPE)
+    sink = StagingSink.__call__
+
+    def stopped(self, batch, batch_id):
+        sink(self, batch, batch_id)
+        raise RuntimeError("stopped after its writes")
+
+    monkeypatch.setattr(StagingSink, "__call__", stopped)
+    with pytest.raises(StreamingQueryException):
+        _run(spark, src, state)
+    monkeypatch.undo()
+    _run(spark, src, state)
+    assert sorted(read_stream_staged(spark, state).collect()) == sorted(staging.stage_leases(example_inputs(spark), PERIOD).collect())
