@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions import UNIT_PRICE, money_product, unit_price
+from leasetally.operators.analysis import price_lines
 
 
 def unmapped_customers(client_rows: DataFrame, items: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -124,18 +125,21 @@ def new_lines(lines: DataFrame, prior: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(detail: DataFrame) -> DataFrame:
-    """Detail lines whose unit price changed, where both months have a price."""
-    changed = detail.where(
-        ~F.col("is_total")
-        & (F.col("price") > 0)
-        & (F.col("lm_price") > 0)
-        & (F.col("price") != F.col("lm_price"))
-    )
+def price_changes(lines: DataFrame, prior: DataFrame, prices: DataFrame) -> DataFrame:
+    """Codes whose unit price changed since last month, where both months have a price.
+
+    Every side is narrowed to a row per code and price first, so repeated codes multiply
+    nothing. ``customer`` is null for a line that this month no longer has.
+    """
+    now = price_lines(prices).select("lx_type_code", "price").where("price > 0").distinct()
+    last = prior.select("lx_type_code", "lm_price").where("lm_price > 0").distinct()
+    customers = lines.groupBy("lx_type_code").agg(F.min("customer").alias("customer"))
     return (
-        changed.groupBy("lx_type_code", "price", "lm_price")
-        .agg(F.min("customer").alias("customer"))
-        .withColumn("price_vs_lm", (F.col("price") - F.col("lm_price")).cast(UNIT_PRICE))
+        last.join(now, "lx_type_code").where("price <> lm_price").join(customers, "lx_type_code", "left")
+        .select(
+            "lx_type_code", "price", "lm_price", "customer",
+            (F.col("price") - F.col("lm_price")).cast(UNIT_PRICE).alias("price_vs_lm"),
+        )
     )
 
 

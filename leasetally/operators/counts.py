@@ -64,11 +64,14 @@ def count_by_status(tally: DataFrame) -> DataFrame:
     )
 
 
+def line_type(domestic: Column) -> Column:
+    """The line type of a regional client's lease: its status, and whether it is domestic."""
+    side = F.when(domestic, F.lit(DOMESTIC_SUFFIX)).otherwise(F.lit(INTERNATIONAL_SUFFIX))
+    return F.concat(F.col("lease_status"), side)
+
+
 def count_by_status_region(tally: DataFrame) -> DataFrame:
-    lx_type = F.concat(
-        F.col("lease_status"),
-        F.when(F.col("domestic"), F.lit(DOMESTIC_SUFFIX)).otherwise(F.lit(INTERNATIONAL_SUFFIX)),
-    )
+    lx_type = line_type(F.col("domestic"))
     return counted(tally).where(
         F.col("regional") & F.col("lease_status").isNotNull() & F.col("region").isNotNull()
     ).select(
@@ -146,6 +149,29 @@ def repeated_contracts(staged_leases: DataFrame) -> DataFrame:
     )
 
 
+def renumbered_stores(staged_leases: DataFrame) -> DataFrame:
+    """Stores that a client lists under several contract ids, so they are billed several times.
+
+    A store is an address and a start of lease; case and white space in addresses don't count.
+    Rows are first counted per id, so a store on very many rows is no burden.
+    """
+    address = F.lower(F.trim(F.regexp_replace("property_address", r"(?U)\s+", " ")))
+    per_id = (
+        staged_leases.where("reject_reason is null and lease_status is not null and contract_id is not null and commencement_date is not null")
+        .withColumn("address", address).where("address <> ''")
+        .groupBy("client_key", "address", "commencement_date", "contract_id")
+        .agg(F.min("property_address").alias("property_address"), F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        per_id.groupBy("client_key", "address", "commencement_date")
+        .agg(
+            F.min("property_address").alias("property_address"),
+            F.array_sort(F.collect_list("contract_id")).alias("contract_ids"), F.sum("rows").alias("rows"))
+        .where(F.size("contract_ids") >= 2)
+        .select("client_key", "property_address", "commencement_date", "contract_ids", "rows")
+    )
+
+
 def count_reconciliation(tally: DataFrame, count_lines: DataFrame) -> DataFrame:
     """Per billed key: countable rows, rows in a count, rows left uncounted, rows billed.
 

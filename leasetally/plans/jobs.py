@@ -37,7 +37,7 @@ from leasetally.operators.invoices import UPLOAD_COLUMNS, UPLOAD_HEADER, invoice
 from leasetally.operators.lines import history_rows
 from leasetally.plans.month import MonthPlan, ReviewPlan, closed_months
 from leasetally.sources import sinks
-from leasetally.sources.csv_inputs import received_additional_items, received_customer_names
+from leasetally.sources.csv_inputs import list_faults, received_additional_items, received_customer_names
 from leasetally.sources.months import MonthTable
 from leasetally.sources.workbooks import ingest_workbooks
 
@@ -274,7 +274,7 @@ def next_month_from_files(plan: MonthPlan, files: DataFrame, root: str) -> DataF
     """Closes ``plan``'s month, then writes the next one's detail from its received files.
 
     ``files`` holds workbooks and CSV lists. Prices, routing rules and regional clients stay
-    those of ``plan``. Files that cannot be read are in the written manifest.
+    those of ``plan``. Files that cannot be read are reported with the month's exceptions.
     """
     exports, rows = ingest_workbooks(files, root)
     inputs = replace(
@@ -282,5 +282,8 @@ def next_month_from_files(plan: MonthPlan, files: DataFrame, root: str) -> DataF
         items=received_additional_items(files), history=close_month(plan, root),
     )
     month = staged_month(MonthPlan(inputs, plan.month.next, root=root), root)
+    unread = exports.where("status = 'unreadable'").select("export_id", "path", F.col("status").alias("reason"))
+    faults = unread.unionByName(list_faults(files))
+    sinks.replace_period(faults, table_dir(root, EXCEPTIONS, "unreadable_files"), month.period)
     write_initial_analysis(month, root)
     return read_detail(files.sparkSession, root, month.period)

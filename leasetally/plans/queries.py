@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leasetally.operators import (
     analysis,
+    backing,
     checks,
     counts,
     customers,
     exports,
+    history,
     invoices,
+    proposals,
     reports,
     staging,
 )
@@ -194,7 +197,28 @@ def new_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.price_changes(_plan(spark, tables_dir).initial_analysis(ordered=False))
+    plan = _plan(spark, tables_dir)
+    return checks.price_changes(plan.monthly_lines, plan.prior, plan.inputs.prices)
+
+
+def price_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price lines that this month's unpriced codes may need."""
+    plan = _plan(spark, tables_dir)
+    return proposals.price_proposals(
+        plan.unpriced_codes, plan.inputs.names, plan.lookup, plan.inputs.prices, plan.inputs.history, plan.period)
+
+
+def key_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known client keys that an unknown one may be a misspelling of."""
+    plan = _plan(spark, tables_dir)
+    return proposals.key_suggestions(plan.unmapped_customers, plan.lookup)
+
+
+def invoice_backing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leases behind every billed line of the month, with what each one costs."""
+    plan = _plan(spark, tables_dir)
+    leases = plan.lease_rows("contract_id", "contract_name", "lease_status", "region")
+    return backing.invoice_backing(leases, plan.inputs.regional, plan.lookup, plan.prior, plan.inputs.prices)
 
 
 def billing_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,12 +299,22 @@ def reviewed_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = _plan(spark, tables_dir).inputs.history
-    rounded = reports.rounded_detail(history, ["period"])
+    reviewed = _plan(spark, tables_dir).inputs.history
+    rounded = reports.rounded_detail(reviewed, ["period"])
     rows = reports.summary_rows(rounded, ["period"])
     return reports.customer_rows(rows, ["period"]).drop("is_total")
 
 
+def restated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reviewed month compared with the month before, after corrections to either."""
+    return history.restated_history(_plan(spark, tables_dir).inputs.history)
+
+
+def price_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each line was billed at which price."""
+    return history.price_timeline(_plan(spark, tables_dir).inputs.history)
+
+
 def summary_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the summary of every reviewed month, partitioned by period."""
     return jobs.write_summaries(_plan(spark, tables_dir).inputs.history, output_root(spark))
@@ -300,10 +334,20 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contract_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contracts behind each changed lease count of the month whose files were received."""
-    last, root = _plan(spark, tables_dir), output_root(spark)
-    exports, rows = ingest_workbooks(_received_files(spark, tables_dir), root)
-    now = MonthPlan(replace(last.inputs, exports=exports, rows=rows), last.month.next)
-    return changes.contract_changes(last, now, root)
+    last = _plan(spark, tables_dir)
+    return changes.contract_changes(last, _received_month(last, _received_files(spark, tables_dir)), last.root)
+
+
+def renumbered_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores that the received exports list under several contract ids."""
+    month = _received_month(_plan(spark, tables_dir), _received_files(spark, tables_dir))
+    return counts.renumbered_stores(month.lease_rows("contract_id", "lease_status", "region", "property_address", "commencement_date"))
+
+
+def _received_month(last: MonthPlan, files: DataFrame) -> MonthPlan:
+    """The month after ``last``, with the exports received for it."""
+    received, rows = ingest_workbooks(files, last.root)
+    return MonthPlan(replace(last.inputs, exports=received, rows=rows), last.month.next)
 
 
 def supplementary_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _rows(df, *cols):
 
 def test_repeated_contracts(plan):
     got = _rows(
-        counts.repeated_contracts(plan.staged_lease_rows),
+        counts.repeated_contracts(plan.lease_rows("contract_id")),
         "client_key", "export_id", "contract_id", "rows", "first_row", "last_row",
     )
     # The exact copy of row 1 is one row; rows without an ID are never repeats.
