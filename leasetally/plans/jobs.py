@@ -39,7 +39,7 @@ from leasetally.plans.month import MonthPlan, ReviewPlan, closed_months
 from leasetally.sources import sinks
 from leasetally.sources.csv_inputs import list_faults, received_additional_items, received_customer_names
 from leasetally.sources.months import MonthTable
-from leasetally.sources.workbooks import ingest_workbooks
+from leasetally.sources.workbooks import PRICE_SHEET, REVIEW_SHEET, ingest_workbooks, sheet_table
 
 STAGED_TABLE = "staged_leases"
 DETAIL_TABLE = "initial_analysis"
@@ -287,3 +287,22 @@ def next_month_from_files(plan: MonthPlan, files: DataFrame, root: str) -> DataF
     sinks.replace_period(faults, table_dir(root, EXCEPTIONS, "unreadable_files"), month.period)
     write_initial_analysis(month, root)
     return read_detail(files.sparkSession, root, month.period)
+
+
+def month_from_workbooks(plan: MonthPlan, prices: DataFrame, review: DataFrame, root: str) -> DataFrame:
+    """Bills the reviewed month from its workbook, then writes this month's detail against it.
+
+    ``prices`` and ``review`` are files with the office's own workbooks: the price list, and the
+    detail of the month before ``plan``'s as it was corrected by hand. Nothing else about
+    prices or earlier months is used.
+    """
+    spark, reviewed = review.sparkSession, plan.reviewed
+    detail = sheet_table(review, REVIEW_SHEET).withColumn("period", F.lit(reviewed))
+    path = sinks.replace_period(detail, table_dir(root, "reviewed_details"), reviewed)
+    detail = spark.read.schema(detail.drop("period").schema).parquet(path).withColumn("period", F.lit(reviewed))
+    write_final_report(ReviewPlan(detail, reviewed), root)
+    write_invoice_upload(read_report(spark, root, "summary", reviewed), reviewed, root)
+
+    inputs = replace(plan.inputs, prices=sheet_table(prices, PRICE_SHEET), history=detail)
+    write_initial_analysis(MonthPlan(inputs, plan.month, root=root), root)
+    return read_detail(spark, root, plan.period)

@@ -10,7 +10,9 @@ streams, emitting Arrow batches of rows as it parses, so a large export is never
 one record. Every listed file yields a manifest row, even an empty, corrupt or non-workbook
 one (its title and header are null), so that the staging report can count it.
 
-The sheet layout is the export's: A1 holds the title, the header is on row 2, data follow.
+An export's A1 holds its title, the header is on row 2, and data follow. The office's own
+workbooks (prices, reviewed details) have the header on row 1 and may name their sheet; they are
+read with ``sheet_table``.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasetally.functions.text import na_to_null
@@ -84,9 +87,10 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return [_text(si) for si in ET.fromstring(data).iter(f"{_MAIN}si")]
 
 
-def _first_sheet_path(book: zipfile.ZipFile) -> str:
+def _sheet_path(book: zipfile.ZipFile, name: str | None) -> str:
+    """The part that holds the sheet called ``name``, or the first one."""
     workbook = ET.fromstring(book.read("xl/workbook.xml"))
-    sheet = next(workbook.iter(f"{_MAIN}sheet"))
+    sheet = next(s for s in workbook.iter(f"{_MAIN}sheet") if name in (None, s.attrib.get("name")))
     rel_id = sheet.attrib[f"{_REL}id"]
     rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.iter(f"{_PKG_REL}Relationship"):
@@ -112,8 +116,8 @@ def _cell_value(cell, shared: list[str]) -> str | Decimal | None:
     return Decimal(value.text) if kind == "n" else value.text
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | Decimal | None]]]:
-    """``(sheet row number, values by column)`` for every row of the first sheet.
+def sheet_rows(content: bytes, sheet_name: str | None = None) -> Iterator[tuple[int, list[str | Decimal | None]]]:
+    """``(sheet row number, values by column)`` for every row of the named sheet, or the first one.
 
     All checksums are verified first, so a damaged workbook raises before it yields rows.
     """
@@ -121,7 +125,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | Decimal | None]
     if damaged := book.testzip():
         raise zipfile.BadZipFile(damaged)
     shared, number = _shared_strings(book), 0
-    with book.open(_first_sheet_path(book)) as sheet:
+    with book.open(_sheet_path(book, sheet_name)) as sheet:
         for _, node in ET.iterparse(sheet, events=("end",)):
             if node.tag != f"{_MAIN}row":
                 continue
@@ -291,3 +295,69 @@ def ingest_workbooks(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
 
     manifest, rows = manifest_and_rows(written(decode_exports(files), "decoded_exports"))
     return written(manifest, "lease_exports"), written(rows, "lease_rows")
+
+
+# Columns of the office's own workbooks by header text, in the order of their tables.
+PRICE_SHEET = {
+    "Lx_Type_Code": ("lx_type_code", "string"),
+    "Invoice_Description": ("invoice_description", "string"),
+    "Price": ("price", "double"),
+}
+REVIEW_SHEET = {
+    "Date": ("date", "string"),
+    "Customer": ("customer", "string"),
+    "Lx_Type": ("lx_type", "string"),
+    "Lx_Type_Code": ("lx_type_code", "string"),
+    "Invoice_Description": ("invoice_description", "string"),
+    "Quantity": ("quantity", "double"),
+    "Price": ("price", "double"),
+    "Total": ("total", "double"),
+    "LM_Quantity": ("lm_quantity", "double"),
+    "LM_Price": ("lm_price", "double"),
+    "LM_Total": ("lm_total", "double"),
+    "Qnty_vs_LM": ("qnty_vs_lm", "double"),
+    "Price_vs_LM": ("price_vs_lm", "double"),
+    "Total_vs_LM": ("total_vs_lm", "double"),
+}
+
+
+def sheet_table(files: DataFrame, columns: dict[str, tuple[str, str]], sheet: str | None = None) -> DataFrame:
+    """``row_no`` and the named columns of a sheet with its header on row 1, from all ``files``.
+
+    Columns are found by header, so their order and further ones don't matter. Empty rows are
+    skipped and missing markers are null. ``sheet`` names the tab; the first one is read without
+    it. ``row_no`` is unique over all files and grows within each.
+
+    These are inputs that a month cannot be billed without, so a workbook that cannot be read,
+    or lacks the sheet or a column, stops the job with its path.
+    """
+    schema = pa.schema([("export_id", pa.int64()), ("row_no", pa.int64()), *((name, _ARROW_TYPES[kind]) for name, kind in columns.values())])
+
+    def rows_of(file_id: int, path: str, content: bytes) -> Iterator[dict]:
+        at: list[tuple[int, str, str]] = []
+        try:
+            for number, values in sheet_rows(content, sheet):
+                if number == 1:
+                    header = _filled(values)
+                    at = [(header.index(h), *column) for h, column in columns.items()]
+                elif any(v is not None for v in values):
+                    yield {"export_id": file_id, "row_no": number} | {
+                        name: _typed(values[i], kind) for i, name, kind in at if i < len(values)}
+        except UNREADABLE as error:
+            raise ValueError(f"{path} cannot be read: {error!r}") from error
+        if not at:
+            raise ValueError(f"{path} has no header on row 1")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                rows = rows_of(file["export_id"], file["path"], file["content"])
+                while some := list(islice(rows, BATCH_ROWS)):
+                    yield pa.RecordBatch.from_pylist(some, schema=schema)
+
+    types = ", ".join(["export_id bigint", "row_no bigint", *(f"{name} {kind}" for name, kind in columns.values())])
+    decoded = files.select("export_id", "path", "content").repartition("export_id").mapInArrow(run, types)
+    # One row a workbook, so a short table.
+    numbers = files.select("export_id", F.row_number().over(Window.orderBy("export_id")).alias("file"))
+    cells = [na_to_null(F.col(name)).alias(name) if kind == "string" else F.col(name) for name, kind in columns.values()]
+    return decoded.join(numbers, "export_id").select((F.col("file") * F.lit(1 << 32) + F.col("row_no")).alias("row_no"), *cells)
