@@ -27,19 +27,26 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def merge_by_rank(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Plain merging: again and again joins the neighbours whose union ranks lowest."""
+_NEVER = 1 << 40
+Edge = list[tuple[bytes, int]]
+
+
+def merge_by_rank(data: bytes, ranks: dict[bytes, int], below: int = _NEVER) -> list[bytes]:
+    """Plain merging: again and again joins the neighbours whose union ranks lowest.
+
+    Only unions that rank ``below`` a given one are made.
+    """
     parts = [data[i : i + 1] for i in range(len(data))]
     while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank == len(ranks):
+        rank, at = min((ranks.get(a + b, _NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank >= below:
             break
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
 
 
 class BytePairCodec:
-    def __init__(self, rank_file: bytes, pairs: int = 1_000_000):
+    def __init__(self, rank_file: bytes, pairs: int = 200_000):
         self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.automaton = ahocorasick.Automaton()
@@ -47,11 +54,47 @@ class BytePairCodec:
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
         self.may_follow = lru_cache(pairs)(self._may_follow)
+        self.edges: dict[int, tuple[Edge, Edge]] = {}
         self.encode_text = TextEncoder(lambda piece: array("I", self.encode(piece.encode())).tobytes())
 
+    def _edges(self, token: int) -> tuple[Edge, Edge]:
+        """The tokens at the left and right end of ``token`` while it is merged from its bytes.
+
+        Each comes with the rank of the merge that takes it up. Empty if merging never gives
+        the token.
+        """
+        if token not in self.edges:
+            data = self.tokens[token]
+            halves = merge_by_rank(data, self.ranks, below=token)
+            if len(data) == 1:
+                self.edges[token] = ([(data, _NEVER)],) * 2
+            elif len(halves) != 2 or not all(ends := [self._edges(self.ranks[half])[side] for side, half in enumerate(halves)]):
+                self.edges[token] = ([], [])
+            else:
+                self.edges[token] = tuple([*end[:-1], (end[-1][0], token), (data, _NEVER)] for end in ends)
+        return self.edges[token]
+
     def _may_follow(self, left: int, right: int) -> bool:
-        a, b = self.tokens[left], self.tokens[right]
-        return merge_by_rank(a + b, self.ranks) == [a, b]
+        """Whether no merge ever crosses from one token into the other.
+
+        Follows the two tokens that meet at the border through all merges. They join if their
+        union ranks before the merges that take them up; of equal ranks the leftmost is first.
+        """
+        a, b = self._edges(left)[1], self._edges(right)[0]
+        if not a or not b:
+            return False
+        i = j = 0
+        while True:
+            (x, x_taken), (y, y_taken) = a[i], b[j]
+            joined = self.ranks.get(x + y, _NEVER)
+            if joined < x_taken and joined <= y_taken and joined < _NEVER:
+                return False
+            if x_taken == y_taken == _NEVER:
+                return True
+            if x_taken <= y_taken:
+                i += 1
+            else:
+                j += 1
 
     def encode(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""

@@ -64,7 +64,7 @@ class ToxicityModel:
                 if features is None:
                     features = tuple(
                         f for word in _WORD.findall(token) for f in word_features(word) if f in weights)
-                    if len(known) >= 500_000:
+                    if len(known) >= 150_000:
                         known.clear()
                     if len(token) <= 64:
                         known[token] = features
@@ -162,6 +162,21 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_featur
     return ToxicityModel(dict(zip(features, weights.tolist())), bias)
 
 
+def accepted(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose score is below ``limit``, with all their columns.
+
+    Rows are judged where they stand, so ids may be missing or repeated.
+    """
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rate = model.scorer()
+        for batch in batches:
+            yield batch.filter(pa.array([rate(t.as_py()) < limit for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)``: each whole text's probability of being toxic.
 

@@ -14,7 +14,7 @@ class WordHashes(dict):
     """Hashes of single words, remembered up to a number of entries."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 150_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
