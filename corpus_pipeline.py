@@ -4,6 +4,9 @@ Toxic documents go, one document of each group of near-duplicates stays, passage
 earlier document has are cut out, languages are mixed to their target shares, and the texts
 are encoded to token ids. Each stage is written and read again before the next one, so a lost
 executor repeats part of one stage at most.
+
+Every stage takes any rows: ids may be null or repeated, texts null or empty, and further
+columns, whatever their names, are kept. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,32 +19,47 @@ from leasetally.llm import queries as q
 from leasetally.llm.scratch import Scratch
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with an id of ``ids``, columns unchanged."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``(row, document)``: a number for each row, since ids may be missing or repeated.
+
+    It is written, so that every later read of a row finds the same number.
+    """
+    document = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    return Scratch(spark).write(docs.select(F.monotonically_increasing_id().alias("row"), document.alias("document")), "numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the toxicity classifier rejects."""
-    scores = toxicity.score(docs, q.toxicity_model(spark, sf_dir, docs))
-    rejected = Scratch(spark).write(scores.where("score >= 0.5").select("doc_id"), "toxic")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.accepted(docs, q.toxicity_model(spark, sf_dir, docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates."""
-    found = fingerprints.near_duplicates(docs, shingle=3, max_bits=3)
-    return _keep(docs, found.where("doc_id = component_id"))
+    """Keeps one document of each group of near-duplicates, the first as they are stored.
+
+    Texts without words are copies of each other.
+    """
+    rows = _numbered(spark, docs)
+    found = fingerprints.near_duplicates(_texts(rows), shingle=3, max_bits=3)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 20 words or more that stand earlier; texts without any stay as they are."""
-    found = repeated_passages.remove_repeats(docs, window=20)
-    changed = Scratch(spark).write(found.where("n_removed > 0").select("doc_id", "kept"), "cut")
-    text = F.when(F.col("kept").isNotNull(), F.col("kept")).otherwise(F.col("text"))
-    joined = docs.join(changed, "doc_id", "left").where("kept is null or kept <> ''")
-    return joined.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))).select(*docs.columns)
+    """Cuts passages of 20 words or more that stand earlier, as the documents are stored.
+
+    Texts without any stay as they are; those of which nothing is left go.
+    """
+    rows = _numbered(spark, docs)
+    found = repeated_passages.remove_repeats(_texts(rows), window=20).where("n_removed > 0")
+    changed = Scratch(spark).write(found.select(F.col("doc_id").alias("row"), F.col("kept").alias("cut")), "cut")
+    new = {"text": F.col("cut"), "n_chars": F.char_length("cut").cast("bigint")}
+    column = lambda c: F.when(F.col("cut").isNotNull(), new[c]).otherwise(F.col(f"document.`{c}`")) if c in new else F.col(f"document.`{c}`")
+    joined = rows.join(changed, "row", "left").where("cut is null or cut <> ''")
+    return joined.select(*(column(c).alias(c) for c in docs.columns))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
