@@ -6,8 +6,8 @@ strings with one anchor form a group, which is a single row with a hash of the b
 
 * Groups with equal spans settle all their strings at once: whole copies and the inside of
   long repeats cost a row per group, not per byte.
-* Where an anchor recurs with different spans, at the ends of repeats, the strings of one
-  group per distinct span are compared one by one.
+* Where an anchor recurs with different spans, at the ends of repeats, one group per distinct
+  span is compared with the others, by the hashes of its strings. They travel packed, a row a group.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from leasetally.llm.scratch import Scratch
 from leasetally.llm.word_hashes import least_places
 
 _PIECE = 16
+_GROUPS_OF_A_TASK = 20_000  # of one anchor, compared together; each has under 200 strings
 _STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -89,22 +90,51 @@ def _group_rows(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "doc_id bigint, anchor bigint, span bigint, low int, high int")
 
 
-def _strings(rows: DataFrame, length: int) -> DataFrame:
-    """``(string, check, doc_id, start)`` for every string of the groups ``(low, high)``."""
+def _hashed(rows: DataFrame, length: int) -> DataFrame:
+    """``(anchor, doc_id, low, strings)``: each group with the packed hashes of its strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, groups in zip(*batch.columns):
-                data = text.as_py().encode()
-                low, high = (groups.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high)])
-                first, second = (mixed(ByteHashes(data, i).runs(length)[starts]) for i in (0, 1))
+                anchor, low, high = (groups.values.field(i) for i in range(3))
+                hashes = mixed(ByteHashes(text.as_py().encode()).runs(length))
+                packed = [hashes[a : b + 1].tobytes() for a, b in zip(low.to_pylist(), high.to_pylist())]
                 yield pa.record_batch(
-                    [pa.array(first.view(np.int64)), pa.array((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                     pa.array(np.full(len(starts), doc.as_py(), np.int64)), pa.array(starts.astype(np.int32))],
-                    ["string", "check", "doc_id", "start"])
+                    [anchor, pa.array(np.full(len(low), doc.as_py(), np.int64)), low, pa.array(packed, pa.binary())],
+                    ["anchor", "doc_id", "low", "strings"])
 
-    return rows.mapInArrow(run, "string bigint, check int, doc_id bigint, start int")
+    return rows.mapInArrow(run, "anchor bigint, doc_id bigint, low int, strings binary")
+
+
+def _matched(groups: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, low, end)``: what strings that another group of the same anchor has cover."""
+
+    def match(rows: pa.Table) -> pa.Table:
+        sizes = np.array([len(s) // 8 for s in rows["strings"].to_pylist()])
+        hashes = np.frombuffer(b"".join(rows["strings"].to_pylist()), np.uint64)
+        _, string, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        group = np.repeat(np.arange(len(sizes)), sizes)
+        start = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(rows["low"].to_numpy(), sizes)
+        again = np.flatnonzero(count[string] > 1)
+        # Neighbouring strings are one cut.
+        first = np.ones(len(again), bool)
+        first[1:] = (np.diff(again) > 1) | (np.diff(group[again]) > 0)
+        last = np.append(first[1:], True) if len(again) else first
+        return pa.table({
+            "doc_id": rows["doc_id"].to_numpy()[group[again[first]]],
+            "low": start[again[first]].astype(np.int32), "end": (start[again[last]] + length).astype(np.int32)})
+
+    return groups.groupBy("anchor").applyInArrow(match, "doc_id bigint, low int, end int")
+
+
+def _matched_one_by_one(groups: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """The same with a row for each string, for anchors with too many groups for one task."""
+    packed = F.posexplode(F.sequence(F.lit(1), F.octet_length("strings"), F.lit(8)))
+    strings = scratch.write(
+        groups.select("doc_id", "low", "strings", packed.alias("at", "byte"))
+        .select("doc_id", (F.col("low") + F.col("at")).alias("low"), F.substring("strings", F.col("byte"), F.lit(8)).alias("string")), "strings")
+    again = scratch.write(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "again")
+    return strings.join(again, "string").select("doc_id", "low", (F.col("low") + length).alias("end"))
 
 
 def _remove(rows: DataFrame) -> DataFrame:
@@ -145,16 +175,22 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     groups = scratch.write(_group_rows(texts, length), "groups")
     spans = scratch.write(
         groups.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("first")), "spans")
-    equal = groups.join(spans.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
-        "doc_id", "low", (F.col("high") + length).alias("end"))
-
-    several = spans.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1").select("anchor")
-    single = spans.join(several, "anchor").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("groups"))
-    strings = scratch.write(_strings(texts.join(single, "doc_id").select("doc_id", "text", "groups"), length), "strings")
-    again = strings.groupBy("string", "check").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    alone = strings.join(again, ["string", "check"]).select("doc_id", F.col("start").alias("low"), (F.col("start") + length).alias("end"))
-
-    cuts = scratch.write(equal.unionByName(alone).groupBy("doc_id").agg(F.collect_list(F.struct("low", "end")).alias("cuts")), "cuts")
-    for done in (groups, spans, strings):
+    repeated = spans.where("n > 1").select("anchor", "span")
+    equal = scratch.write(
+        groups.join(repeated, ["anchor", "span"]).select("doc_id", "low", (F.col("high") + length).alias("end")), "equal")
+    scratch.drop(groups)
+
+    several = scratch.write(spans.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1"), "several")
+    single = spans.join(several, "anchor").select("first.doc_id", F.struct("anchor", "first.low", "first.high").alias("group"))
+    hashed = scratch.write(
+        _hashed(texts.join(single.groupBy("doc_id").agg(F.collect_list("group").alias("groups")), "doc_id").select("doc_id", "text", "groups"), length),
+        "hashed")
+    scratch.drop(spans)
+    large = several.where(F.col("spans") > _GROUPS_OF_A_TASK).select("anchor")
+    unequal = _matched(hashed.join(large, "anchor", "left_anti"), length).unionByName(
+        _matched_one_by_one(hashed.join(large, "anchor", "left_semi"), length, scratch))
+
+    cuts = scratch.write(equal.unionByName(unequal).groupBy("doc_id").agg(F.collect_list(F.struct("low", "end")).alias("cuts")), "cuts")
+    for done in (equal, hashed):
         scratch.drop(done)
     return _remove(texts.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts"))

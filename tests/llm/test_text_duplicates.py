@@ -46,3 +46,11 @@ def test_empty_tables_give_empty_results(spark):
     assert fingerprints.near_duplicates(none).count() == 0
     assert repeated_passages.remove_repeats(none).count() == 0
     assert repeated_bytes.remove_repeats(none).count() == 0
+
+
+def test_anchors_with_many_groups_are_compared_alike(spark, monkeypatch):
+    rows = texts()
+    monkeypatch.setattr(repeated_bytes, "_GROUPS_OF_A_TASK", 1)
+    found = repeated_bytes.remove_repeats(documents(spark, rows), length=40).collect()
+    expected = plain.byte_strings(rows, 40)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept) for r in found} == {d: (*e[:3], e[3]) for d, e in expected.items()}
