@@ -46,7 +46,7 @@ def merge_by_rank(data: bytes, ranks: dict[bytes, int], below: int = _NEVER) ->
 
 
 class BytePairCodec:
-    def __init__(self, rank_file: bytes, pairs: int = 200_000):
+    def __init__(self, rank_file: bytes, pairs: int = 100_000):
         self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.automaton = ahocorasick.Automaton()

@@ -46,7 +46,7 @@ class _Memo(dict):
 class TextEncoder:
     """``encode_piece`` gives the ids of one match of the split pattern, packed as bytes."""
 
-    def __init__(self, encode_piece: Callable[[str], bytes], entries: int = 250_000):
+    def __init__(self, encode_piece: Callable[[str], bytes], entries: int = 120_000):
         self.find = regex.compile(SPLIT_PATTERN).findall
         self.pieces = _Memo(encode_piece, entries // 4)
         self.parts = _Memo(self._after_space, entries)

@@ -180,17 +180,21 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         groups.join(repeated, ["anchor", "span"]).select("doc_id", "low", (F.col("high") + length).alias("end")), "equal")
     scratch.drop(groups)
 
-    several = scratch.write(spans.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1"), "several")
-    single = spans.join(several, "anchor").select("first.doc_id", F.struct("anchor", "first.low", "first.high").alias("group"))
-    hashed = scratch.write(
-        _hashed(texts.join(single.groupBy("doc_id").agg(F.collect_list("group").alias("groups")), "doc_id").select("doc_id", "text", "groups"), length),
-        "hashed")
+    several = spans.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1")
+    single = scratch.write(
+        spans.join(several, "anchor").select("first.doc_id", "spans", F.struct("anchor", "first.low", "first.high").alias("group")), "single")
     scratch.drop(spans)
-    large = several.where(F.col("spans") > _GROUPS_OF_A_TASK).select("anchor")
-    unequal = _matched(hashed.join(large, "anchor", "left_anti"), length).unionByName(
-        _matched_one_by_one(hashed.join(large, "anchor", "left_semi"), length, scratch))
+
+    def hashed(some: DataFrame) -> DataFrame:
+        per_text = some.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
+        return _hashed(texts.join(per_text, "doc_id").select("doc_id", "text", "groups"), length)
+
+    unequal = _matched(hashed(single.where(F.col("spans") <= _GROUPS_OF_A_TASK)), length)
+    large = single.where(F.col("spans") > _GROUPS_OF_A_TASK)
+    if not large.isEmpty():
+        unequal = unequal.unionByName(_matched_one_by_one(hashed(large), length, scratch))
 
     cuts = scratch.write(equal.unionByName(unequal).groupBy("doc_id").agg(F.collect_list(F.struct("low", "end")).alias("cuts")), "cuts")
-    for done in (equal, hashed):
+    for done in (equal, single):
         scratch.drop(done)
     return _remove(texts.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts"))
