@@ -1,11 +1,16 @@
 """Removing passages that an earlier text, or an earlier place of the text, already has.
 
 1. Of each window of words, the phrase with the least hash is sampled. Equal windows sample
-   the same phrase, so a window can only recur if its phrase does.
-2. Texts with recurring phrases are dealt to shards. Each shard compiles its confirmed
-   phrases into an Aho-Corasick automaton and streams its texts through it, which locates
-   every occurrence. The windows whose phrase recurs are left as candidates.
+   the same phrase, so a window can only recur if its phrase does. Phrases that recur are
+   confirmed by counting.
+2. Texts with confirmed phrases are dealt to shards. Each shard compiles the phrases confirmed
+   for its texts into an Aho-Corasick automaton and streams the texts through it, which finds
+   every place of every phrase. The windows whose phrase was found are left as candidates.
 3. The first place of each candidate window is kept; the words of later ones are removed.
+
+A phrase is an integer with ten bits a word. In an automaton a word is two letters of five
+bits, since a node's letters are tried one after the other. Phrases that share an integer by
+chance only add candidates.
 """
 
 from __future__ import annotations
@@ -19,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.llm.scratch import Scratch
-from leasetally.llm.word_hashes import WordHashes, least_places, runs, second_runs
+from leasetally.llm.word_hashes import least_places, runs, scatter, second_runs, text_hashes
 
 PHRASE = 6  # words
+_WORD_BITS = 10
 _SHARD_WORDS = 1_000_000
-_FIRST_CODE, _CODES = 0xE000, 1_050_000  # characters that stand for words in an automaton
+_LETTER_SHIFTS = np.arange(0, _WORD_BITS * PHRASE, 5, dtype=np.uint64)
+_FIRST_LETTERS = np.array([64, 96] * PHRASE, np.uint64)  # a word's two letters are never the same
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -31,17 +38,32 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
+def _phrases(hashes: np.ndarray) -> np.ndarray:
+    """The phrase that starts at each word."""
+    n = max(len(hashes) - PHRASE + 1, 0)
+    words = hashes >> np.uint64(64 - _WORD_BITS)
+    found = np.zeros(n, np.uint64)
+    for i in range(PHRASE):
+        found |= words[i : i + n] << np.uint64(_WORD_BITS * i)
+    return found
+
+
+def _letters(values: np.ndarray, words: int) -> str:
+    """Phrases, or single words, as letters of an automaton."""
+    shifts, first = _LETTER_SHIFTS[: 2 * words], _FIRST_LETTERS[: 2 * words]
+    return (((values[:, None] >> shifts) & np.uint64(31)) + first).astype(np.uint8).tobytes().decode("ascii")
+
+
 def _sample(rows: DataFrame, window: int) -> DataFrame:
     """``(doc_id, phrase, again)``: sampled phrases, once a text; ``again`` if it repeats there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             docs, phrases, again = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                grams = runs(hashes(split_words(text.as_py())), PHRASE)
-                places = np.unique(least_places(grams, window - PHRASE + 1))
-                found, count = np.unique(grams[places], return_counts=True)
+                every = _phrases(text_hashes((text.as_py() or "").encode()))
+                places = np.unique(least_places(scatter(every), window - PHRASE + 1))
+                found, count = np.unique(every[places], return_counts=True)
                 docs.append(np.full(len(found), doc, np.int64))
                 phrases.append(found.view(np.int64))
                 again.append(count > 1)
@@ -52,57 +74,55 @@ def _sample(rows: DataFrame, window: int) -> DataFrame:
 
 
 class _Shard:
-    """Some texts, and an automaton of the recurring phrases in them."""
+    """Some texts, and the phrases confirmed for them."""
 
     def __init__(self):
-        self.texts: list[tuple[int, str, np.ndarray, np.ndarray]] = []
-        self.codes: dict[bytes, str] = {}
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.texts: list[tuple[int, np.ndarray]] = []
+        self.phrases: list[np.ndarray] = []
         self.words = 0
 
-    def add(self, doc: int, words: list[bytes], hashes: np.ndarray, recurring: np.ndarray, window: int) -> None:
-        codes = self.codes
-        for word in words:
-            if word not in codes:
-                # Words may share a character in a huge vocabulary; that only adds candidates.
-                codes[word] = chr(_FIRST_CODE + len(codes) % _CODES)
-        coded = "".join(map(codes.__getitem__, words))
-        grams = runs(hashes, PHRASE)
-        places = least_places(grams, window - PHRASE + 1)
-        sampled = np.unique(places)
-        for at in sampled[np.isin(grams[sampled], recurring)].tolist():
-            self.automaton.add_word(coded[at : at + PHRASE], 1)
-        self.texts.append((doc, coded, hashes, places))
-        self.words += len(words)
+    def add(self, doc: int, text: str, phrases: np.ndarray) -> None:
+        hashes = text_hashes(text.encode())
+        self.texts.append((doc, hashes))
+        self.phrases.append(phrases)
+        self.words += len(hashes)
+
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        letters = _letters(np.unique(np.concatenate(self.phrases)), PHRASE)
+        for at in range(0, len(letters), 2 * PHRASE):
+            automaton.add_word(letters[at : at + 2 * PHRASE], 1)
+        automaton.make_automaton()
+        return automaton
 
     def windows(self, window: int) -> Iterator[pa.RecordBatch]:
         """Candidate windows; ``settled`` if the same text has the window at an earlier place."""
-        self.automaton.make_automaton()
-        for doc, coded, hashes, places in self.texts:
-            hit = np.zeros(len(coded), bool)
-            if len(self.automaton):
-                hit[np.fromiter((end for end, _ in self.automaton.iter(coded)), np.int64) - PHRASE + 1] = True
-            starts = np.flatnonzero(hit[places])
-            if not len(starts):
-                continue
+        if not self.texts:
+            return
+        automaton, found = self._automaton(), []
+        for doc, hashes in self.texts:
+            text = _letters(hashes >> np.uint64(64 - _WORD_BITS), 1)
+            ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
+            hit = np.zeros(len(hashes), bool)
+            hit[ends // 2 - PHRASE + 1] = True
+            starts = np.flatnonzero(hit[least_places(scatter(_phrases(hashes)), window - PHRASE + 1)])
             key, check = runs(hashes, window)[starts].view(np.int64), second_runs(hashes, window)[starts]
             order = np.lexsort((starts, check, key))
             same = np.zeros(len(starts), bool)
             same[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (check[order[1:]] == check[order[:-1]])
-            yield pa.record_batch(
-                [pa.array(key), pa.array(check), pa.array(np.full(len(key), doc, np.int64)), pa.array(starts.astype(np.int32)), pa.array(same)],
-                ["window", "check", "doc_id", "start", "settled"])
+            found.append((key, check, np.full(len(key), doc, np.int64), starts.astype(np.int32), same))
+        yield pa.record_batch(
+            [pa.array(np.concatenate(column)) for column in zip(*found)], ["window", "check", "doc_id", "start", "settled"])
 
 
 def _locate(rows: DataFrame, window: int) -> DataFrame:
     """Candidate windows of ``rows (doc_id, text, phrases)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, shard = WordHashes(), _Shard()
+        shard = _Shard()
         for batch in batches:
             for doc, text, phrases in zip(*batch.columns):
-                words = split_words(text.as_py())
-                shard.add(doc.as_py(), words, hashes(words), phrases.values.to_numpy().view(np.uint64), window)
+                shard.add(doc.as_py(), text.as_py(), phrases.values.to_numpy().view(np.uint64))
                 if shard.words >= _SHARD_WORDS:
                     yield from shard.windows(window)
                     shard = _Shard()

@@ -3,24 +3,41 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _OTHER_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE_BITS = np.uint64(30)
 
 
-class WordHashes(dict):
-    """Hashes of single words, remembered up to a number of entries."""
+def scatter(values: np.ndarray) -> np.ndarray:
+    """Spreads integers evenly over 64 bits."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 150_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def _factors(first: int, n: int) -> np.ndarray:
+    return scatter(np.arange(first, first + n, dtype=np.uint64) * _STEP)
+
+
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_OF_BYTE, _OF_PLACE = _factors(1, 256), _factors(257, 256)
+
+
+def text_hashes(text: bytes) -> np.ndarray:
+    """The hash of each word between ASCII white space, for all words of the text at once."""
+    letters = np.frombuffer(text, np.uint8)
+    inside = ~_SPACE[letters]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    if not len(edges):
+        return np.empty(0, np.uint64)
+    sizes = edges[1::2] - edges[::2]
+    firsts = np.cumsum(sizes) - sizes
+    letters = letters[inside]
+    longest = int(sizes.max())
+    of_place = _OF_PLACE if longest <= len(_OF_PLACE) else _factors(257, longest)
+    places = np.arange(len(letters)) - np.repeat(firsts, sizes)
+    return scatter(np.add.reduceat(_OF_BYTE[letters] * of_place[places], firsts))
 
 
 def runs(hashes: np.ndarray, size: int, step: np.uint64 = _STEP) -> np.ndarray:
