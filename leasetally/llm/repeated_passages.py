@@ -172,26 +172,27 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     # Whole copies of an earlier text are settled by their digest alone.
     digests = texts.select("doc_id", F.unhex(F.md5("text")).alias("digest")).where("digest is not null")
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Aggregates are written before they are joined, so that Spark can split a hot key's rows.
+    first = scratch.write(
+        digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "first")
     copies = scratch.write(
         digests.join(first, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("copy")), "copies")
 
     phrases = scratch.write(_sample(texts, window), "phrases")
-    recurring = (
+    recurring = scratch.write(
         phrases.groupBy("phrase").agg(F.count("*").alias("n"), F.max("again").alias("again"))
-        .where("n > 1 or again").select("phrase")
-    )
+        .where("n > 1 or again").select("phrase"), "recurring")
     located = scratch.write(
         phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
         .join(copies, "doc_id", "left_anti"), "located")
     scratch.drop(phrases)
 
     windows = scratch.write(_locate(texts.join(located, "doc_id").select("doc_id", "text", "phrases"), window), "windows")
+    scratch.drop(located)
     place = F.struct("doc_id", "start")
-    earliest = (
+    earliest = scratch.write(
         windows.where("not settled").groupBy("window", "check")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    )
+        .agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"), "earliest")
     later = (
         windows.where("not settled").join(earliest, ["window", "check"]).where(place > F.col("earliest"))
         .select("doc_id", "start").unionByName(windows.where("settled").select("doc_id", "start"))
