@@ -7,8 +7,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from example_month import EXPORTS, HEADER, PERIOD, PRICES, example_inputs, example_plan
-from leasetally.operators import checks, customers, exports, invoices, reports, staging
+from example_month import EXPORTS, HEADER, PERIOD, PRICES, PRIOR, REGIONAL, example_inputs, example_plan
+from leasetally.operators import analysis, checks, customers, exports, invoices, reports, staging
 from leasetally.plans.month import ReviewPlan
 from leasetally.sources.tables import SCHEMAS
 
@@ -97,3 +97,35 @@ def test_invoice_lines_that_differ_from_the_report(plan):
     assert invoices.external_id_collisions(review.invoice_lines()).count() == 0
     top = reports.largest_variances(review.customer_rows).first()
     assert top.customer == "Globe" and top.total_vs_lm == 212
+
+
+def test_exports_that_lack_a_needed_column_are_rejected(spark):
+    when = datetime(2024, 3, 1, 9)
+    received = spark.createDataFrame([
+        (1, "in/a.xlsx", when, "Lease Count plain.xlsx", ["Contract ID", "Lease Status"]),
+        (2, "in/b.xlsx", when, "Lease Count bare.xlsx", ["Contract ID", "Region"]),
+        (3, "in/c.xlsx", when, "Lease Count globe.xlsx", ["Contract ID", "Lease Status"]),  # billed by region
+        (4, "in/d.xlsx", when, "Equipment Count tools.xlsx", ["Contract ID"]),
+    ], SCHEMAS["lease_exports"])
+    regional = spark.createDataFrame(REGIONAL, SCHEMAS["regional_clients"])
+    assert _rows(exports.incomplete_exports(received, regional)) == [
+        (2, "bare", "missing Lease Status"), (3, "globe", "missing Region")]
+
+
+def test_a_reviewed_month_is_recalculated_after_corrections(spark):
+    # The first quantity was corrected from 3 to 5 by hand, and nothing that follows from it.
+    stale = (1, PRIOR, "01/31/2024", "Main Co", "Open", "Main Co_Open", "Leases", 5.0, 9.0, 27.0, 0.0, 0.0, 0.0, 3.0, 9.0, 27.0)
+    right = (2, PRIOR, "01/31/2024", "Globe", "Open", "Globe_Open", "Leases", 2.0, 10.0, 20.0, 1.0, 0.0, 10.0, 1.0, 10.0, 10.0)
+    names = ("quantity", "price", "total", "qnty_vs_lm", "price_vs_lm", "total_vs_lm", "lm_quantity", "lm_price", "lm_total")
+    columns = ["row_no", "period", "date", "customer", "lx_type", "lx_type_code", "invoice_description", *names]
+    by_name = [dict(zip(columns, row)) for row in (stale, right)]
+    reviewed = spark.createDataFrame(by_name, SCHEMAS["analysis_history"])
+    wanted = ("lx_type_code", "quantity", "total", "lm_total", "qnty_vs_lm", "total_vs_lm")
+    got = {row[0]: tuple(row)[1:] for row in analysis.recalculated(reviewed).select(*wanted).collect()}
+    assert got == {
+        "Main Co_Open": (5, D(45), D(27), 2, D(18)),
+        "Globe_Open": (2, D(20), D(10), 1, D(10)),
+        None: (7, D(65), D(37), 3, D(28)),  # the totals row
+    }
+    [wrong] = analysis.reviewed_total_mismatches(reviewed).collect()
+    assert (wrong.row_no, wrong.total, wrong.expected, wrong.difference) == (1, D(27), D(45), D(-18))
