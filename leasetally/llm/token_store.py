@@ -24,8 +24,9 @@ from leasetally.llm.pieces import TextEncoder
 
 FRAME = 1 << 18  # ids after which a frame ends with its current document
 _TOGETHER = 1 << 22  # ids coded in one go
+# ``start``: the ids of the shard before the frame.
 FRAME_SCHEMA = (
-    "shard int, frame bigint, n_tokens bigint, doc_ids array<bigint>, sizes array<bigint>, "
+    "shard int, start bigint, n_tokens bigint, doc_ids array<bigint>, sizes array<bigint>, "
     "blocks array<binary>"
 )
 
@@ -65,24 +66,24 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard = _encoder(tokenizer_json), TaskContext.get().partitionId()
         texts = ((d.as_py(), t.as_py()) for b in batches for d, t in zip(b.column(0), b.column(1)))
-        waiting, number = [], 0
+        waiting, start = [], 0
 
         def coded() -> pa.RecordBatch:
-            cuts = [[ids[i : i + BLOCK] for i in range(0, len(ids), BLOCK)] for ids, _, _ in waiting]
+            cuts = [[ids[i : i + BLOCK] for i in range(0, len(ids), BLOCK)] for _, ids, _, _ in waiting]
             blocks = iter(encode_blocks([block for cut in cuts for block in cut]))
             return pa.record_batch([
                 pa.array([shard] * len(waiting), pa.int32()),
-                pa.array(range(number - len(waiting), number), pa.int64()),
-                pa.array([len(ids) for ids, _, _ in waiting], pa.int64()),
-                pa.array([docs for _, docs, _ in waiting], pa.list_(pa.int64())),
-                pa.array([sizes for _, _, sizes in waiting], pa.list_(pa.int64())),
+                pa.array([start for start, *_ in waiting], pa.int64()),
+                pa.array([len(ids) for _, ids, _, _ in waiting], pa.int64()),
+                pa.array([docs for _, _, docs, _ in waiting], pa.list_(pa.int64())),
+                pa.array([sizes for *_, sizes in waiting], pa.list_(pa.int64())),
                 pa.array([[next(blocks) for _ in cut] for cut in cuts], pa.list_(pa.binary())),
-            ], ["shard", "frame", "n_tokens", "doc_ids", "sizes", "blocks"])
+            ], ["shard", "start", "n_tokens", "doc_ids", "sizes", "blocks"])
 
         for frame in _frames(texts, encode, end_id):
-            waiting.append(frame)
-            number += 1
-            if sum(len(ids) for ids, _, _ in waiting) >= _TOGETHER:
+            waiting.append((start, *frame))
+            start += len(frame[0])
+            if start - waiting[0][0] >= _TOGETHER:
                 yield coded()
                 waiting = []
         if waiting:
@@ -102,27 +103,21 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     # One row a shard: their number follows the write's tasks, not the documents.
     shards = frames.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    in_shard = Window.partitionBy("shard").orderBy("frame").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        frames.select("shard", "frame", F.coalesce(F.sum("n_tokens").over(in_shard), F.lit(0)).alias("inner"))
-        .join(F.broadcast(shards.select("shard", before.alias("base"))), "shard")
-        .select("shard", "frame", (F.col("base") + F.col("inner")).alias("first"))
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard, frame, total, docs, sizes, blocks = (batch.column(i).to_pylist() for i in range(6))
+            shard, start, total, docs, sizes, blocks = (batch.column(i).to_pylist() for i in range(6))
             counts = [min(BLOCK, n - i) for n in total for i in range(0, n, BLOCK)]
             ids = iter(decode_blocks([b for row in blocks for b in row], counts))
             for i, row in enumerate(blocks):
                 data = np.concatenate([next(ids) for _ in row]).astype("<u4").tobytes()
                 ends = np.cumsum(sizes[i])
                 yield pa.record_batch([
-                    pa.array([shard[i]] * len(ends), pa.int32()), pa.array([frame[i]] * len(ends), pa.int64()),
-                    pa.array(docs[i], pa.int64()), pa.array(ends - sizes[i], pa.int64()), pa.array(sizes[i], pa.int64()),
+                    pa.array([shard[i]] * len(ends), pa.int32()),
+                    pa.array(docs[i], pa.int64()), pa.array(start[i] + ends - sizes[i], pa.int64()), pa.array(sizes[i], pa.int64()),
                     pa.array([data[4 * (e - n) : 4 * e] for e, n in zip(ends, sizes[i])], pa.binary()),
-                ], ["shard", "frame", "doc_id", "skipped", "n_tokens", "ids"])
+                ], ["shard", "doc_id", "in_shard", "n_tokens", "ids"])
 
-    stored = frames.mapInArrow(run, "shard int, frame bigint, doc_id bigint, skipped bigint, n_tokens bigint, ids binary")
-    return stored.join(F.broadcast(starts), ["shard", "frame"]).select(
-        "doc_id", (F.col("first") + F.col("skipped")).alias("start"), "n_tokens", "ids")
+    stored = frames.mapInArrow(run, "shard int, doc_id bigint, in_shard bigint, n_tokens bigint, ids binary")
+    return stored.join(F.broadcast(shards.select("shard", before.alias("before"))), "shard").select(
+        "doc_id", (F.col("before") + F.col("in_shard")).alias("start"), "n_tokens", "ids")
