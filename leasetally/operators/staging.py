@@ -14,7 +14,8 @@ Plan shape, for a sheet-row table of any size:
    The rows are clustered on ``(export_id, row_no)`` first. Without that, a shuffle join on
    ``export_id`` would already satisfy the aggregate's clustering, and one export holding a
    third of all rows would be de-duplicated by one task; with it, the key is fine-grained
-   and the work spreads evenly whichever join Spark picks.
+   and the work spreads evenly whichever join Spark picks. The number of tasks grows with the
+   rows, since each keeps all of its rows in memory (:mod:`leasetally.operators.spread`).
 4. ``explode`` emits one row per target.
 
 Only step 3 shuffles rows.
@@ -32,6 +33,7 @@ from leasetally.functions import na_to_null
 from leasetally.operators.exports import kept_exports, reject_reason
 from leasetally.operators.joins import bounded_broadcast
 from leasetally.operators.routing import feed_rule_sets, with_targets
+from leasetally.operators.spread import clustered
 from leasetally.sources.tables import BillingInputs
 
 # What a sheet row itself says.
@@ -82,15 +84,11 @@ def routed_sheet_rows(
     rows = inputs.rows.join(bounded_broadcast(dim), "export_id").withColumns(
         {c: na_to_null(F.col(c)) for c in ("lease_status", "region")}
     )
-    return (
-        _routed(rows, inputs)
-        .select(
-            "kind", "client_key", "export_id", "row_no", *columns, "reject_reason",
-            "targets", "is_feed", "excluded",
-        )
-        .repartition("export_id", "row_no")
-        .distinct()
+    routed = _routed(rows, inputs).select(
+        "kind", "client_key", "export_id", "row_no", *columns, "reject_reason",
+        "targets", "is_feed", "excluded",
     )
+    return clustered(routed, inputs.rows.count(), "export_id", "row_no").distinct()
 
 
 def staged_rows(
@@ -156,10 +154,9 @@ def export_reconciliation(inputs: BillingInputs) -> DataFrame:
     rows reports zeros.
     """
     dim = export_dimension(inputs).select("export_id", "client_key", "kind")
+    routed = _routed(inputs.rows.join(bounded_broadcast(dim), "export_id"), inputs)
     distinct_rows = (
-        _routed(inputs.rows.join(bounded_broadcast(dim), "export_id"), inputs)
-        .select("export_id", "row_no", "targets")
-        .repartition("export_id", "row_no")
+        clustered(routed.select("export_id", "row_no", "targets"), inputs.rows.count(), "export_id", "row_no")
         .groupBy("export_id", "row_no", "targets")
         .agg(F.count(F.lit(1)).alias("received"))
     )
