@@ -7,6 +7,8 @@ status and region per task, whatever the number of leases.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,16 +117,21 @@ def uncounted_leases(countable: DataFrame) -> DataFrame:
 
 
 def approx_distinct_contracts(staged: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per billed client: staged lease rows and a HyperLogLog++ estimate of distinct IDs."""
+    """Per billed client: staged lease rows and a HyperLogLog estimate of distinct IDs.
+
+    ``relative_error`` is the standard error of the estimates. A client's sketch grows with its
+    IDs up to a fixed size, so a task with rows of very many small clients needs little memory.
+    """
+    precision = math.ceil(2 * math.log2(1.04 / relative_error))
+    # Sketches leave out empty text, which is an ID here as any other.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), "contract_id"), precision)
     return (
         staged.where(F.col("kind") == "lease")
         .groupBy("client_key")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("contract_id").alias("with_id"),
-            F.approx_count_distinct("contract_id", relative_error).cast("double").alias(
-                "approx_contracts"
-            ),
+            F.hll_sketch_estimate(sketch).cast("double").alias("approx_contracts"),
         )
         .where(F.col("with_id") > 0)
         .drop("with_id")

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from example_month import example_inputs
-from leasetally.operators import spread, staging
+from leasetally.operators import counts, spread, staging
 
 
 def test_rows_of_a_task_do_not_grow_with_the_table(spark, monkeypatch):
@@ -20,3 +20,14 @@ def test_rows_of_a_task_do_not_grow_with_the_table(spark, monkeypatch):
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(sizes) == inputs.rows.distinct().count()
     assert max(sizes) < 1_300
+
+
+def test_estimates_of_many_small_clients_need_small_sketches(spark, capsys):
+    # Made up for the test: clients of two contracts, one of them with an empty id.
+    rows = spark.range(4_000).selectExpr(
+        "'lease' as kind", "concat('client', id div 2) as client_key", "if(id % 2 = 0, '', '7') as contract_id")
+    found = counts.approx_distinct_contracts(rows)
+    assert {(r["rows"], r["approx_contracts"]) for r in found.collect()} == {(2, 2.0)}
+    found.explain()
+    # Buffers of a plain hash aggregate have their full size from the first row on.
+    assert "ObjectHashAggregate" in capsys.readouterr().out
