@@ -98,7 +98,8 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         & (a != b)
         & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
     )
-    return left.join(right, near).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    # The planner takes the cells, dozens for each fingerprint, for a table small enough to broadcast.
+    return left.join(right.hint("merge"), near).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3,

@@ -29,6 +29,12 @@ def test_every_pair_within_three_bits_is_linked(spark):
     assert sorted(found) == sorted((a, b) for a in signed for b in signed if a < b and near(a, b))
 
 
+def test_cells_of_fingerprints_are_not_broadcast(spark, capsys):
+    fingerprints.links(spark.range(1_000).selectExpr("xxhash64(id) as fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_passages_match_a_scan_in_order(spark):
     rows = texts()
     found = repeated_passages.remove_repeats(documents(spark, rows), window=20).collect()
