@@ -7,8 +7,6 @@ status and region per task, whatever the number of leases.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from leasetally.operators.joins import bounded_broadcast
 
 DOMESTIC_SUFFIX = " - Domestic"
 INTERNATIONAL_SUFFIX = " - International"
+_SLICE = 100_000  # rows of an export that stay together
 
 
 def with_regional(staged: DataFrame, regional: DataFrame) -> DataFrame:
@@ -116,22 +115,25 @@ def uncounted_leases(countable: DataFrame) -> DataFrame:
     )
 
 
+def by_client(staged: DataFrame) -> DataFrame:
+    """Deals out rows so that those of a client meet in one task, or in several if it has very many."""
+    return staged.repartition("client_key", F.floor(F.col("row_no") / _SLICE))
+
+
 def approx_distinct_contracts(staged: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per billed client: staged lease rows and a HyperLogLog estimate of distinct IDs.
+    """Per billed client: staged lease rows and a HyperLogLog++ estimate of distinct IDs.
 
-    ``relative_error`` is the standard error of the estimates. A client's sketch grows with its
-    IDs up to a fixed size, so a task with rows of very many small clients needs little memory.
+    Each estimate takes its full size from the first row on, so a task should see few clients.
     """
-    precision = math.ceil(2 * math.log2(1.04 / relative_error))
-    # Sketches leave out empty text, which is an ID here as any other.
-    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), "contract_id"), precision)
     return (
-        staged.where(F.col("kind") == "lease")
+        by_client(staged.where(F.col("kind") == "lease").select("client_key", "row_no", "contract_id"))
         .groupBy("client_key")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("contract_id").alias("with_id"),
-            F.hll_sketch_estimate(sketch).cast("double").alias("approx_contracts"),
+            F.approx_count_distinct("contract_id", relative_error).cast("double").alias(
+                "approx_contracts"
+            ),
         )
         .where(F.col("with_id") > 0)
         .drop("with_id")

@@ -22,12 +22,15 @@ def test_rows_of_a_task_do_not_grow_with_the_table(spark, monkeypatch):
     assert max(sizes) < 1_300
 
 
-def test_estimates_of_many_small_clients_need_small_sketches(spark, capsys):
-    # Made up for the test: clients of two contracts, one of them with an empty id.
-    rows = spark.range(4_000).selectExpr(
-        "'lease' as kind", "concat('client', id div 2) as client_key", "if(id % 2 = 0, '', '7') as contract_id")
-    found = counts.approx_distinct_contracts(rows)
-    assert {(r["rows"], r["approx_contracts"]) for r in found.collect()} == {(2, 2.0)}
-    found.explain()
-    # Buffers of a plain hash aggregate have their full size from the first row on.
-    assert "ObjectHashAggregate" in capsys.readouterr().out
+def test_a_client_is_estimated_in_few_tasks(spark):
+    # Made up for the test: 400 small clients, and one with a very long export.
+    rows = spark.range(8_000).selectExpr(
+        "'lease' as kind", "concat('client', id % 400) as client_key", "id as row_no", "string(id % 4000) as contract_id")
+    long = spark.range(2_000).selectExpr("'lease' as kind", "'long' as client_key", "id * 1000 as row_no", "string(id) as contract_id")
+    both = rows.union(long).repartition(8)
+    dealt = counts.by_client(both).withColumn("task", F.spark_partition_id())
+    tasks = dealt.groupBy("client_key").agg(F.count_distinct("task").alias("tasks")).collect()
+    assert {r["tasks"] for r in tasks if r["client_key"] != "long"} == {1}
+    found = {r["client_key"]: r for r in counts.approx_distinct_contracts(both).collect()}
+    assert len(found) == 401 and found["long"]["rows"] == 2_000
+    assert abs(found["long"]["approx_contracts"] - 2_000) <= 100
