@@ -115,9 +115,14 @@ def uncounted_leases(countable: DataFrame) -> DataFrame:
     )
 
 
+def slice_of_export() -> Column:
+    """Numbers the stretches of an export's rows that may go to tasks of their own."""
+    return F.floor(F.col("row_no") / _SLICE)
+
+
 def by_client(staged: DataFrame) -> DataFrame:
     """Deals out rows so that those of a client meet in one task, or in several if it has very many."""
-    return staged.repartition("client_key", F.floor(F.col("row_no") / _SLICE))
+    return staged.repartition("client_key", slice_of_export())
 
 
 def approx_distinct_contracts(staged: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.operators import counts, staging
+from leasetally.operators.joins import bounded_broadcast
+from leasetally.operators.spread import clustered
 from leasetally.plans.month import MonthPlan, ReviewPlan
 from leasetally.sources import sinks
 
@@ -26,10 +28,24 @@ def _written(df: DataFrame, root: str, name: str) -> DataFrame:
 # Contracts behind changed counts -----------------------------------------------------------
 
 
-def _contract_counts(plan: MonthPlan, name: str) -> DataFrame:
-    """Countable lease rows per contract and status, in the column ``name``."""
-    countable = plan.lease_rows("contract_id", "lease_status").where("reject_reason is null")
-    return countable.groupBy(*CONTRACT).agg(F.count(F.lit(1)).alias(name))
+def _countable(plan: MonthPlan, name: str) -> DataFrame:
+    """Countable lease rows by contract and status, each a 1 in the column ``name``."""
+    rows = plan.lease_rows("contract_id", "lease_status").where("reject_reason is null")
+    return rows.select(*CONTRACT, counts.slice_of_export().alias("slice"), F.lit(1).alias(name))
+
+
+def _contract_counts(last: MonthPlan, now: MonthPlan) -> DataFrame:
+    """``last_quantity`` and ``quantity`` of every contract and status.
+
+    There are about as many contracts as rows, so the number of tasks grows with the rows. They are
+    added up slice by slice first: an id that a client has on very many rows is no task's burden.
+    """
+    both = _countable(last, "last_quantity").unionByName(_countable(now, "quantity"), allowMissingColumns=True)
+    total = last.inputs.rows.count() + now.inputs.rows.count()
+    quantities = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("last_quantity", "quantity")]
+    for keys in ((*CONTRACT, "slice"), CONTRACT):
+        both = clustered(both, total, *keys).groupBy(*keys).agg(*quantities)
+    return both
 
 
 def contract_changes(last: MonthPlan, now: MonthPlan, root: str) -> DataFrame:
@@ -39,14 +55,13 @@ def contract_changes(last: MonthPlan, now: MonthPlan, root: str) -> DataFrame:
     month has are new or gone as a whole, and left out. A contract that changed status gives a
     row for the old and one for the new status. Rows without a status are in no count.
     """
-    both = _contract_counts(last, "last_quantity").unionByName(_contract_counts(now, "quantity"), allowMissingColumns=True)
-    quantities = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("last_quantity", "quantity")]
-    compared = _written(both.groupBy(*CONTRACT).agg(*quantities), root, "contract_counts")
+    compared = _written(_contract_counts(last, now), root, "contract_counts")
     clients = (
         compared.groupBy("client_key").agg(F.max("last_quantity").alias("last"), F.max("quantity").alias("now"))
         .where("last > 0 and now > 0").select("client_key")
     )
-    return compared.where("lease_status is not null and quantity <> last_quantity").join(clients, "client_key", "left_semi")
+    changed = compared.where("lease_status is not null and quantity <> last_quantity")
+    return changed.join(bounded_broadcast(clients), "client_key", "left_semi")
 
 
 # Invoice lines changed by late exports -----------------------------------------------------

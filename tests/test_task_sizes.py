@@ -4,18 +4,23 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from example_month import example_inputs
+from example_month import example_inputs, example_plan
 from leasetally.operators import counts, spread, staging
+from leasetally.plans import changes
+from leasetally.plans.month import MonthPlan
+
+
+def _with_leases(spark, inputs, number, status="Open"):
+    """``inputs`` with more leases of one client, made up for the test."""
+    more = spark.range(number).select(
+        F.lit(4).cast("bigint").alias("export_id"), (F.col("id") + 100).alias("row_no"), F.col("id").cast("string").alias("contract_id"),
+        F.lit("Store").alias("contract_name"), F.lit(status).alias("lease_status"), F.lit(None).cast("string").alias("region"))
+    return replace(inputs, rows=inputs.rows.unionByName(more))
 
 
 def test_rows_of_a_task_do_not_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 1_000)
-    inputs = example_inputs(spark)
-    # Made up for the test: 60,000 more leases of one client.
-    more = spark.range(60_000).select(
-        F.lit(4).cast("bigint").alias("export_id"), (F.col("id") + 100).alias("row_no"), F.col("id").cast("string").alias("contract_id"),
-        F.lit("Store").alias("contract_name"), F.lit("Open").alias("lease_status"), F.lit(None).cast("string").alias("region"))
-    inputs = replace(inputs, rows=inputs.rows.unionByName(more))
+    inputs = _with_leases(spark, example_inputs(spark), 60_000)
     rows = staging.routed_sheet_rows(inputs)
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(sizes) == inputs.rows.distinct().count()
@@ -34,3 +39,14 @@ def test_a_client_is_estimated_in_few_tasks(spark):
     found = {r["client_key"]: r for r in counts.approx_distinct_contracts(both).collect()}
     assert len(found) == 401 and found["long"]["rows"] == 2_000
     assert abs(found["long"]["approx_contracts"] - 2_000) <= 100
+
+
+def test_contracts_of_a_task_do_not_grow_with_the_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1_000)
+    plan = example_plan(spark)
+    last = MonthPlan(_with_leases(spark, plan.inputs, 20_000), plan.month)
+    now = MonthPlan(_with_leases(spark, plan.inputs, 20_000, "Closed"), plan.month.next)
+    assert changes.contract_changes(last, now, str(tmp_path)).count() == 40_000
+    compared = spark.read.parquet(str(tmp_path / "contract_counts" / "*"))
+    sizes = [r["count"] for r in compared.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) > 40_000 and max(sizes) < 1_300
