@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from leasetally.functions import unit_price
 from leasetally.operators.customers import valid_name_lines
+from leasetally.operators.spread import clustered
+
+_VARIANTS = 200  # of a key of some 20 characters
 
 
 def price_proposals(unpriced: DataFrame, names: DataFrame, lookup: DataFrame, prices: DataFrame, history: DataFrame, period: date) -> DataFrame:
@@ -61,8 +64,11 @@ def key_suggestions(unmapped: DataFrame, lookup: DataFrame) -> DataFrame:
         every = F.concat(F.array(name), F.col("once"), F.flatten(F.transform("once", _shortened)))
         return once.withColumn("variant", F.explode(F.array_distinct(every))).drop("once")
 
-    unknown = variants(unmapped.select("client_key").distinct(), "typed")
-    known = variants(lookup, "listed").withColumnRenamed("client_key", "known_key")
-    pairs = unknown.join(known, "variant").drop("variant").distinct()
-    return pairs.withColumn("distance", F.levenshtein("typed", "listed")).where("distance <= 2").select(
-        "client_key", "known_key", "customer", "distance")
+    # A key has hundreds of variants, which the planner does not foresee: it would broadcast
+    # them, or leave them all to the task that has the few keys.
+    typed = unmapped.select("client_key").distinct()
+    total = _VARIANTS * max(typed.count(), lookup.count())
+    unknown = clustered(variants(typed, "typed"), total, "variant")
+    known = clustered(variants(lookup, "listed").withColumnRenamed("client_key", "known_key"), total, "variant")
+    pairs = unknown.join(known.hint("merge"), "variant").withColumn("distance", F.levenshtein("typed", "listed"))
+    return pairs.where("distance <= 2").select("client_key", "known_key", "customer", "distance").distinct()

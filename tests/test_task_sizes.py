@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from example_month import example_inputs, example_plan
-from leasetally.operators import counts, spread, staging
+from leasetally.operators import counts, proposals, spread, staging
 from leasetally.plans import changes
 from leasetally.plans.month import MonthPlan
 
@@ -50,3 +50,14 @@ def test_contracts_of_a_task_do_not_grow_with_the_table(spark, monkeypatch, tmp_
     compared = spark.read.parquet(str(tmp_path / "contract_counts" / "*"))
     sizes = [r["count"] for r in compared.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) > 40_000 and max(sizes) < 1_300
+
+
+def test_variants_of_keys_are_spread_over_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1_000)
+    # Made up for the test: 300 known keys, and as many with a letter too many.
+    known = spark.range(300).selectExpr("concat('client', id * 7919) as client_key", "concat('Client ', id) as customer")
+    found = proposals.key_suggestions(known.selectExpr("concat(client_key, 'x') as client_key"), known)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "hashpartitioning(variant" in plan and ", 60), REPARTITION_BY_NUM" in plan
+    assert found.where("distance = 1 and concat(known_key, 'x') = client_key").count() == 300
