@@ -186,6 +186,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
         .join(copies, "doc_id", "left_anti"), "located")
     scratch.drop(phrases)
+    scratch.drop(recurring)
 
     windows = scratch.write(_locate(texts.join(located, "doc_id").select("doc_id", "text", "phrases"), window), "windows")
     scratch.drop(located)
@@ -199,5 +200,6 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     starts = scratch.write(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "starts")
     scratch.drop(windows)
+    scratch.drop(earliest)
     marked = texts.join(starts, "doc_id", "left").join(copies, "doc_id", "left")
     return _remove(marked.select("doc_id", "text", "starts", "copy"), window)
