@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,6 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def _clean_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete the shuffle files of a query when it ends, not when its plan is collected."""
+    before = spark.conf.get(_CLEAN_SHUFFLES, None)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(_CLEAN_SHUFFLES, before)
+
+
 class Scratch:
     """Tables of one run of an operator, each in a new folder of its own."""
 
@@ -36,9 +54,13 @@ class Scratch:
         return f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Writes ``df`` and returns a read of what was written."""
+        """Writes ``df`` and returns a read of what was written.
+
+        What was shuffled for it is not needed any more, and goes from the disks.
+        """
         path = self.path(name)
-        df.write.parquet(path)
+        with _clean_shuffles(self.spark):
+            df.write.parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path)
         self._tables[id(written)] = path
         return written
