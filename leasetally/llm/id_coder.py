@@ -5,8 +5,8 @@ decoded alone. All blocks of a call advance together, one id at a time, as numpy
 
 For each id the model asks three contexts for a prediction: the two ids before it, the one
 before it, and none. How sure each context is, and whether they agree, selects an adaptive
-probability that the favourite is right. The range coder codes that answer and, after a
-wrong favourite, the id itself in steps of 16 bits.
+probability that the favourite is right. The range coder codes that answer. Ids that were not
+the favourite are stored beside the answers, in 16 bits each, or 32 if one of them is larger.
 """
 
 from __future__ import annotations
@@ -17,157 +17,139 @@ import numpy as np
 
 BLOCK = 4096  # ids in a block
 _SLOTS = 1024  # remembered contexts a block and order
-_TOP, _BOTTOM = np.uint64(1 << 24), np.uint64(1 << 16)
-_WORD = np.uint64(0xFFFFFFFF)
 _CERTAIN = 3
+_HEAD = 7  # bytes of a block before its ids: their CRC-32, their width, how many are stored
+# A coder's range lies within 48 bits. Below 28 bits, its highest 16 bits are settled and leave.
+_SMALL, _REST = 1 << 28, (1 << 32) - 1
 
 
 class _Model:
     def __init__(self, blocks: int):
-        self.row = np.arange(blocks) * _SLOTS
         # A prediction is an id and, in its two lowest bits, how sure the context is of it.
-        self.pair = np.zeros(blocks * _SLOTS, np.int64)
-        self.single = np.zeros(blocks * _SLOTS, np.int64)
-        self.any = np.zeros(blocks, np.int64)
+        self.seen = np.zeros((2 * _SLOTS + 1) * blocks, np.int64)
+        self.row = np.arange(blocks) * (2 * _SLOTS + 1)
         self.right = np.full(blocks * 256, 1 << 14, np.int64)
+        self.states = np.arange(blocks) * 256
         self.last = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
 
-    def predict(self, n: int):
+    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The favourite ids of the first ``n`` blocks and the odds, of 65,536, that they are right."""
-        last = self.last[:n]
-        self.at2 = self.row[:n] + ((last * 0x9E3B + self.before[:n] * 0x85EB) >> 3) % _SLOTS
-        self.at1 = self.row[:n] + last % _SLOTS
-        self.seen = two, one, none = self.pair[self.at2], self.single[self.at1], self.any[:n]
-        best = np.where(two & 3, two, np.where(one & 3, one, none)) >> 2
-        state = (two & 3) * 64 + (one & 3) * 16 + (none & 3) * 4 + (one >> 2 == best) * 2 + (none >> 2 == best)
-        self.at = (self.row[:n] >> 2) + state  # 256 states a block
-        return best, self.right[self.at]
+        last, row = self.last[:n], self.row[:n]
+        self.at = np.empty((3, n), np.int64)
+        self.at[0] = row + ((last * 0x9E3B + self.before[:n] * 0x85EB) >> 3 & _SLOTS - 1)
+        self.at[1] = row + ((last & _SLOTS - 1) + _SLOTS)
+        self.at[2] = row + 2 * _SLOTS
+        self.found = self.seen.take(self.at)
+        self.sure, self.guess = self.found & 3, self.found >> 2
+        (two, one, none), guess = self.sure, self.guess
+        best = np.where(two, guess[0], np.where(one, guess[1], guess[2]))
+        agree = guess[1:] == best
+        self.state = self.states[:n] + (((two * 4 + one) * 4 + none) * 4 + agree[0] * 2 + agree[1])
+        self.odds = self.right.take(self.state)
+        return best, self.odds
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        n = len(ids)
-        odds = self.right[self.at]
-        self.right[self.at] = np.clip(odds + (((hit << 16) - odds) >> 4), 64, 65472)
-        for table, at, seen in zip((self.pair, self.single, self.any), (self.at2, self.at1, slice(n)), self.seen):
-            sure = seen & 3
-            kept = np.where(seen >> 2 == ids, seen + (sure < _CERTAIN), seen - 1)
-            table[at] = np.where(sure == 0, (ids << 2) + 1, kept)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
+        # Neither answer ever becomes impossible: the odds stay above 0 and below 65,536.
+        self.right[self.state] = self.odds + (hit * 65505 + 31 - self.odds >> 4)
+        surer = self.found + (self.sure < _CERTAIN)
+        self.seen[self.at] = np.where(self.guess == ids, surer, np.where(self.sure, self.found - 1, ids * 4 + 1))
+        self.before[: len(ids)] = self.last[: len(ids)]
+        self.last[: len(ids)] = ids
 
 
-def _unsettled(low: np.ndarray, span: np.ndarray):
-    """Which coders have a settled top byte, or a range too small to go on with."""
-    settled = (low ^ (low + span)) < _TOP
-    return settled, settled | (span < _BOTTOM)
+def _settle(low: np.ndarray, span: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """Takes the highest 16 bits from the ranges ``small``, cut where those bits would change."""
+    x = low[small]
+    span[small] = np.minimum(span[small], _REST + 1 - (x & _REST)) << 16
+    low[small] = (x & _REST) << 16
+    return x >> 32
 
 
 def encode_blocks(ids: list[np.ndarray]) -> list[bytes]:
     """Codes blocks of at most ``BLOCK`` ids, each below 2**32; CRC-32 of the ids comes first."""
     order = sorted(range(len(ids)), key=lambda i: -len(ids[i]))
     sizes = np.array([len(ids[i]) for i in order], np.int64)
-    grid = np.zeros((sizes[0] if len(ids) else 0, len(ids)), np.int64)
+    grid = np.zeros((sizes[0] if len(ids) else 0, len(ids)), np.uint32)
     for column, i in enumerate(order):
         grid[: len(ids[i]), column] = ids[i]
-    low, span = np.zeros(len(ids), np.uint64), np.full(len(ids), _WORD)
-    out = np.zeros((len(ids), 6 * len(grid) + 8), np.uint8)
-    written = np.zeros(len(ids), np.int64)
-    wide = np.array([int(len(ids[i]) and ids[i].max() >> 16 > 0) for i in order], bool)
-
-    def code(who: np.ndarray, start: np.ndarray, width: np.ndarray) -> None:
-        """Narrows the ranges of the coders ``who`` to ``width`` of 65,536 parts."""
-        part = span[who] >> np.uint64(16)
-        a, s = (low[who] + part * start.astype(np.uint64)) & _WORD, part * width.astype(np.uint64)
-        left = np.arange(len(who))
-        while True:
-            settled, ready = _unsettled(a[left], s[left])
-            if not ready.any():
-                break
-            left, settled = left[ready], settled[ready]
-            x, y = a[left], s[left]
-            y = np.where(settled, y, -x & (_BOTTOM - np.uint64(1)))
-            lane = who[left]
-            out[lane, written[lane]] = x >> np.uint64(24)
-            written[lane] += 1
-            a[left], s[left] = (x << np.uint64(8)) & _WORD, (y << np.uint64(8)) & _WORD
-        low[who], span[who] = a, s
+    hits = np.zeros(grid.shape, bool)
+    low, span = np.zeros(len(ids), np.int64), np.full(len(ids), 1 << 48)
+    lanes, words = [], []
 
     model = _Model(len(ids))
     for step, row in enumerate(grid):
         n = int(np.searchsorted(-sizes, -step, "left"))
-        now = row[:n]
+        now = row[:n].astype(np.int64)
         best, odds = model.predict(n)
-        hit = (now == best).astype(np.int64)
-        everyone = np.arange(n)
-        code(everyone, np.where(hit, 0, odds), np.where(hit, odds, 65536 - odds))
-        missed = everyone[hit == 0]
-        code(missed, now[missed] & 0xFFFF, np.ones(len(missed), np.int64))
-        if wide.any():
-            high = missed[wide[missed]]
-            code(high, now[high] >> 16, np.ones(len(high), np.int64))
+        hits[step, :n] = hit = now == best
+        part = (span[:n] >> 16) * odds
+        low[:n] += np.where(hit, 0, part)
+        span[:n] = np.where(hit, part, span[:n] - part)
+        while len(small := np.flatnonzero(span[:n] < _SMALL)):
+            lanes.append(small)
+            words.append(_settle(low, span, small))
         model.learn(now, hit)
+
+    for shift in (32, 16, 0):
+        lanes.append(np.arange(len(ids)))
+        words.append(low >> shift & 0xFFFF)
+    lane = np.concatenate(lanes)
+    word = np.concatenate(words).astype("<u2")[np.argsort(lane, kind="stable")]
+    answers = np.split(word, np.cumsum(np.bincount(lane, minlength=len(ids)))[:-1]) if len(ids) else []
     result = [b""] * len(ids)
     for column, i in enumerate(order):
-        tail = int(low[column]).to_bytes(4, "big")
-        head = zlib.crc32(ids[i].astype("<u4").tobytes()).to_bytes(4, "little") + bytes([int(wide[column])])
-        result[i] = head + out[column, : written[column]].tobytes() + tail
+        missed = ids[i][~hits[: len(ids[i]), column]]
+        width = 4 if len(missed) and missed.max() >> 16 else 2
+        head = zlib.crc32(ids[i].astype("<u4").tobytes()).to_bytes(4, "little") + bytes([width])
+        result[i] = head + len(missed).to_bytes(2, "little") + missed.astype(f"<u{width}").tobytes() + answers[column].tobytes()
     return result
 
 
+def _end_to_end(rows: list[np.ndarray], dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The rows end to end, with where each starts."""
+    ends = np.cumsum([len(row) for row in rows], dtype=np.int64)
+    return np.concatenate([*rows, np.zeros(1, dtype)], dtype=dtype), np.concatenate([np.zeros(1, np.int64), ends])[: len(rows)]
+
+
 def decode_blocks(blocks: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     """The ids of each block as unsigned 32-bit integers; raises ValueError if one is damaged."""
     order = sorted(range(len(blocks)), key=lambda i: -sizes[i])
     length = np.array([sizes[i] for i in order], np.int64)
-    data = np.zeros((len(blocks), max(map(len, blocks), default=0) + 8), np.uint8)
-    for column, i in enumerate(order):
-        data[column, : len(blocks[i]) - 5] = np.frombuffer(blocks[i], np.uint8)[5:]
-    wide = np.array([blocks[i][4] for i in order], bool)
-    low, span = np.zeros(len(blocks), np.uint64), np.full(len(blocks), _WORD)
-    value = np.zeros(len(blocks), np.uint64)
-    for byte in range(4):
-        value = (value << np.uint64(8)) | data[:, byte]
-    used = np.full(len(blocks), 4, np.int64)
+    missed, answers = [], []
+    for i in order:
+        width, count = blocks[i][4], int.from_bytes(blocks[i][5:_HEAD], "little")
+        end = _HEAD + width * count
+        if width not in (2, 4) or len(blocks[i]) < end + 6 or (len(blocks[i]) - end) % 2:
+            raise ValueError("a block of token ids is damaged")
+        missed.append(np.frombuffer(blocks[i], f"<u{width}", count, _HEAD))
+        answers.append(np.frombuffer(blocks[i], "<u2", offset=end))
+    # A damaged block may run past its end; its checksum then tells.
+    stored, at = _end_to_end(missed, np.int64)
+    word, used = _end_to_end(answers, np.int64)
+    low, span = np.zeros(len(blocks), np.int64), np.full(len(blocks), 1 << 48)
+    offset = np.zeros(len(blocks), np.int64)  # where in its range each coder stands
+    for _ in range(3):
+        offset = offset << 16 | word.take(used, mode="clip")
+        used += 1
     grid = np.zeros((length[0] if len(blocks) else 0, len(blocks)), np.uint32)
 
-    def target(who: np.ndarray) -> np.ndarray:
-        """Where in 65,536 parts of its range each coder stands."""
-        offset = (value[who] - low[who]) & _WORD
-        return np.minimum(offset // (span[who] >> np.uint64(16)), np.uint64(65535)).astype(np.int64)
-
-    def step_to(who: np.ndarray, start: np.ndarray, width: np.ndarray) -> None:
-        part = span[who] >> np.uint64(16)
-        a, s = (low[who] + part * start.astype(np.uint64)) & _WORD, part * width.astype(np.uint64)
-        left = np.arange(len(who))
-        while True:
-            settled, ready = _unsettled(a[left], s[left])
-            if not ready.any():
-                break
-            left, settled = left[ready], settled[ready]
-            x, y = a[left], s[left]
-            y = np.where(settled, y, -x & (_BOTTOM - np.uint64(1)))
-            lane = who[left]
-            # A damaged block may run past its end; its checksum then tells.
-            value[lane] = ((value[lane] << np.uint64(8)) | data[lane, np.minimum(used[lane], data.shape[1] - 1)]) & _WORD
-            used[lane] += 1
-            a[left], s[left] = (x << np.uint64(8)) & _WORD, (y << np.uint64(8)) & _WORD
-        low[who], span[who] = a, s
-
     model = _Model(len(blocks))
     for step in range(len(grid)):
         n = int(np.searchsorted(-length, -step, "left"))
         best, odds = model.predict(n)
-        everyone = np.arange(n)
-        hit = (target(everyone) < odds).astype(np.int64)
-        step_to(everyone, np.where(hit, 0, odds), np.where(hit, odds, 65536 - odds))
-        now = best.copy()
-        missed = everyone[hit == 0]
-        now[missed] = found = target(missed)
-        step_to(missed, found, np.ones(len(missed), np.int64))
-        if wide.any():
-            high = missed[wide[missed]]
-            found = target(high)
-            now[high] += found << 16
-            step_to(high, found, np.ones(len(high), np.int64))
+        part = (span[:n] >> 16) * odds
+        hit = offset[:n] < part
+        start = np.where(hit, 0, part)
+        low[:n] += start
+        offset[:n] -= start
+        span[:n] = np.where(hit, part, span[:n] - part)
+        while len(small := np.flatnonzero(span[:n] < _SMALL)):
+            _settle(low, span, small)
+            offset[small] = offset[small] << 16 | word.take(used[small], mode="clip")
+            used[small] += 1
+        now = np.where(hit, best, stored.take(at[:n], mode="clip"))
+        at[:n] += ~hit
         grid[step, :n] = now
         model.learn(now, hit)
     result: list[np.ndarray] = [np.empty(0, np.uint32)] * len(blocks)

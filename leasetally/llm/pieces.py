@@ -7,6 +7,7 @@ encoded once and looked up afterwards, with the same ids as for the whole text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import regex
@@ -14,6 +15,8 @@ import regex
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same for ASCII texts, in which it is found several times faster.
+_ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
 
 class _RunOfSpaces(Exception):
@@ -48,16 +51,20 @@ class TextEncoder:
 
     def __init__(self, encode_piece: Callable[[str], bytes], entries: int = 120_000):
         self.find = regex.compile(SPLIT_PATTERN).findall
+        self.find_ascii = re.compile(_ASCII_PATTERN, re.ASCII).findall
         self.pieces = _Memo(encode_piece, entries // 4)
         self.parts = _Memo(self._after_space, entries)
 
     def _after_space(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():
+            return self.pieces[" " + part]  # a single match
         if not part or part[-1].isspace():
             raise _RunOfSpaces
         return self._split(" " + part)
 
     def _split(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.find(text)))
+        find = self.find_ascii if text.isascii() else self.find
+        return b"".join(map(self.pieces.__getitem__, find(text)))
 
     def __call__(self, text: str | None) -> bytes:
         if not text:

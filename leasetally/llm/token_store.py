@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from leasetally.llm.id_coder import BLOCK, decode_blocks, encode_blocks
 from leasetally.llm.pieces import TextEncoder
@@ -29,12 +30,29 @@ FRAME_SCHEMA = (
     "shard int, start bigint, n_tokens bigint, doc_ids array<bigint>, sizes array<bigint>, "
     "blocks array<binary>"
 )
+# Byte-level vocabularies write each byte as one visible character: itself, or one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+_LETTERS = [chr(byte if byte in _VISIBLE else 256 + _HIDDEN.index(byte)) for byte in range(256)]
 
 
 @lru_cache(2)
 def _encoder(tokenizer_json: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    merge = tokenizer.model.tokenize
+
+    def merged(piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            letters = piece.replace(" ", _LETTERS[32])
+        else:
+            letters = "".join([_LETTERS[byte] for byte in piece.encode()])
+        return array("I", [token.id for token in merge(letters)]).tobytes()
+
+    # Without further steps, a piece only has to be merged, which takes a fifth of the time.
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel) and all(t.special for t in added):
+        return TextEncoder(merged)
     return TextEncoder(lambda piece: array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
 
 

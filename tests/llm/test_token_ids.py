@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 import tiktoken
 from made_texts import documents, texts
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from leasetally.llm import byte_pairs, id_coder, token_store
 from leasetally.llm.pieces import SPLIT_PATTERN
@@ -65,3 +67,26 @@ def test_blocks_of_any_ids_survive_coding_and_damage_is_noticed():
     damaged[40] ^= 1  # a flipped bit, made for the test
     with pytest.raises(ValueError):
         id_coder.decode_blocks([bytes(damaged)], [999])
+
+
+def test_pieces_of_byte_level_vocabularies_are_only_merged(monkeypatch):
+    """The tokenizer's whole chain of steps takes several times longer for each unseen word."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        library = Tokenizer.from_str(file.read())
+    library.encode_special_tokens = True
+    steps = {name: getattr(library, name) for name in ("model", "normalizer", "pre_tokenizer", "get_added_tokens_decoder")}
+    monkeypatch.setattr(token_store, "Tokenizer", SimpleNamespace(from_str=lambda _: SimpleNamespace(**steps)))
+    encode = token_store._encoder.__wrapped__("")
+    # Odd characters strung together for the test.
+    odd = ["'s", "'", "ll", " ", "  ", "\n", "\t", "\x1c", "\x00", "\r", "a", "Zb", "7", "_", "!", "\x7f", "é", "日", "\x85", "\xa0", "\xad"]
+    plain, rng = [part for part in odd if part.isascii()], random.Random(4)
+    for i in range(3000):
+        text = "".join(rng.choices(plain if i % 2 else odd, k=9))
+        assert np.frombuffer(encode(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_tokenizer_that_normalizes_keeps_doing_so():
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    library.normalizer = normalizers.Lowercase()
+    ids = np.frombuffer(token_store._encoder(library.to_str())("Some Words HERE"), np.uint32)
+    assert ids.tolist() == library.encode("some words here", add_special_tokens=False).ids
